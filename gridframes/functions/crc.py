@@ -10,6 +10,7 @@ last two, which hold the stored checksum.
 from __future__ import annotations
 
 import binascii
+import functools
 
 import pandas as pd
 from pyspark.sql import Column
@@ -22,8 +23,8 @@ def crc_ccitt_bytes(data: bytes) -> int:
     return binascii.crc_hqx(data, CRC_SEED)
 
 
-@F.pandas_udf("int")
-def _crc_of_body(frames: pd.Series) -> pd.Series:
+def crc_of_bodies(frames: pd.Series) -> pd.Series:
+    """CRC of each frame's bytes but the last two (null under 2 bytes)."""
     out = [
         None if f is None or len(f) < 2 else binascii.crc_hqx(f[:-2], CRC_SEED)
         for f in frames
@@ -31,6 +32,11 @@ def _crc_of_body(frames: pd.Series) -> pd.Series:
     return pd.Series(out, dtype="Int32")
 
 
+@functools.cache
+def _crc_udf():
+    return F.pandas_udf(crc_of_bodies, "int")
+
+
 def crc_computed(frame) -> Column:
     """CRC of all bytes except the last two; null for frames under 2 bytes."""
-    return _crc_of_body(F.col(frame) if isinstance(frame, str) else frame)
+    return _crc_udf()(F.col(frame) if isinstance(frame, str) else frame)

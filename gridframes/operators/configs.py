@@ -209,16 +209,20 @@ def phasor_units(configs: DataFrame) -> DataFrame:
     )
 
 
-def analog_units(configs: DataFrame) -> DataFrame:
-    rows = _unit_rows(configs, F.col("annmr"), F.col("phnmr"))
-    hx, at = F.col("hx"), F.col("at")
-    top = B.u8(hx, at)
+def analog_kind(top: Column) -> Column:
+    """Analog unit kind from the top byte of its ANUNIT word."""
     kind = F.lit("Other")
     for code, name in sorted(ANALOG_KINDS.items(), reverse=True):
         kind = F.when(top == code, name).otherwise(kind)
+    return kind
+
+
+def analog_units(configs: DataFrame) -> DataFrame:
+    rows = _unit_rows(configs, F.col("annmr"), F.col("phnmr"))
+    hx, at = F.col("hx"), F.col("at")
     return rows.select(
         "source_id", "config_pos", "pmu_pos", (F.col("k") + 1).alias("channel_pos"),
-        kind.alias("unit_type"), B.s24_low(hx, at).alias("scale"))
+        analog_kind(B.u8(hx, at)).alias("unit_type"), B.s24_low(hx, at).alias("scale"))
 
 
 def digital_units(configs: DataFrame) -> DataFrame:
