@@ -1,7 +1,8 @@
 """The validation and decoding pipeline over frames, in two passes.
 
-1. **Configurations.** Config-2 frames are picked out of the raw rows by
-   their sync word *before* any shuffle, de-duplicated, validated and decoded
+1. **Configurations.** Keys with a Config-2 copy are picked out of the raw
+   rows by their sync word before any shuffle; all copies of those keys are
+   taken with a broadcast semi-join, de-duplicated, validated and decoded
    (``decode_configs``). The result is small; it is materialized, so the
    binder can measure it and decide whether to broadcast it.
 2. **Frames.** All rows are de-duplicated on (source_id, pos) (the one
@@ -38,9 +39,24 @@ def config2_rows(raw: DataFrame) -> DataFrame:
     return raw.where(head.between(F.lit(CONFIG2_FIRST), F.lit(CONFIG2_LAST)))
 
 
+# Largest key set broadcast by the configuration pre-pass, in rows.
+KEYS_BROADCAST_MAX_ROWS = 2_000_000
+
+
 def valid_configs(raw: DataFrame) -> DataFrame:
-    """Valid Config-2 frames of raw (not yet de-duplicated) frame rows."""
-    return decode_configs(annotate(dedup_frames(config2_rows(raw))))
+    """Valid Config-2 frames of raw (not yet de-duplicated) frame rows.
+
+    Copies of one (source_id, pos) may differ, and de-duplication keeps the
+    smallest bytes, which need not be the Config-2 copy. So the keys that
+    have a Config-2 copy are found first (a small table, materialized and
+    broadcast when its size allows), then every copy of those keys is taken
+    with a semi-join and de-duplicated exactly as the main pass does.
+    """
+    keys = materialize(config2_rows(raw).select("source_id", "pos").distinct())
+    if keys.count() <= KEYS_BROADCAST_MAX_ROWS:
+        keys = F.broadcast(keys)
+    copies = raw.join(keys, ["source_id", "pos"], "left_semi")
+    return decode_configs(annotate(dedup_frames(copies)))
 
 
 def final_reason(frames: DataFrame) -> DataFrame:
