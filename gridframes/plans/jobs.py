@@ -51,11 +51,22 @@ def write_table(df: DataFrame, path: str) -> None:
 
 def merge_new_keys(spark: SparkSession, rows: DataFrame, path: str, key: list[str],
                    partition_by: str | None = None) -> None:
-    """Append the rows whose key is not yet in the table at ``path``."""
-    if exists(spark, path):
-        present = spark.read.parquet(path).select(*key).distinct()
-        rows = rows.join(present, key, "left_anti")
+    """Append the rows whose key is not yet in the table at ``path``.
+
+    With ``partition_by``, only the partitions the new rows fall in are read
+    to find existing keys (the rows' partition values are few: days).
+    """
     rows = rows.dropDuplicates(key)
+    if exists(spark, path):
+        present = spark.read.parquet(path)
+        if partition_by:
+            values = [r[0] for r in rows.select(partition_by).distinct().collect()]
+            known = [v for v in values if v is not None]
+            wanted = F.col(partition_by).isin(known) if known else F.lit(False)
+            if len(known) < len(values):
+                wanted = wanted | F.col(partition_by).isNull()
+            present = present.where(wanted)
+        rows = rows.join(present.select(*key).distinct(), key, "left_anti")
     writer = rows.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(partition_by)

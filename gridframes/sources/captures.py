@@ -68,14 +68,29 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def read_table(spark: SparkSession, base: str, name: str, streaming: bool = False,
                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one capture table under ``base`` with its declared schema."""
-    reader = spark.readStream if streaming else spark.read
-    reader = reader.schema(SCHEMAS[name]).format("parquet")
-    if streaming and max_files_per_trigger:
+    """Read one capture table under ``base`` with its declared schema.
+
+    A table is a Parquet file or a folder of them. Streams watch a folder:
+    the table's own, or ``base`` filtered to the table's file name.
+    """
+    path = table_path(base, name)
+    if not streaming:
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    reader = spark.readStream.schema(SCHEMAS[name]).format("parquet")
+    if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(table_path(base, name))
+    if _is_dir(spark, path):
+        return reader.load(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").load(base)
 
 
 def dedup_frames(frames: DataFrame) -> DataFrame:
