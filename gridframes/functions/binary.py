@@ -111,3 +111,56 @@ def floordiv(a: Column, b) -> Column:
     q = F.floor(a / b).cast("long")
     q = F.when(q * b > a, q - 1).otherwise(q)
     return F.when((q + 1) * b <= a, q + 1).otherwise(q)
+
+
+# --- word-array readers -----------------------------------------------------
+#
+# Every field of a configuration or data block starts at an even byte
+# offset, so a frame is turned once into its array of big-endian 16-bit
+# words; a field is then an ``element_at`` plus integer arithmetic, which
+# keeps the per-field expressions tiny (fast to plan, compile and run).
+
+def words(frame) -> Column:
+    """Array of the frame's big-endian 16-bit words (int); an odd trailing
+    byte becomes a last element holding just that byte."""
+    hx = hex_text(frame)
+    chunks = F.split(hx, r"(?<=\G.{4})")
+    return F.transform(chunks, lambda c: F.conv(c, 16, 10).cast("int"))
+
+
+def _word_index(offset) -> Column:
+    return F.shiftright(_c(offset), 1) + 1
+
+
+def w16(w: Column, offset) -> Column:
+    """Unsigned 16-bit value at an even byte offset."""
+    return F.element_at(w, _word_index(offset))
+
+
+def wi16(w: Column, offset) -> Column:
+    v = w16(w, offset)
+    return F.when(v >= 32768, v - 65536).otherwise(v)
+
+
+def w32(w: Column, offset) -> Column:
+    """Unsigned 32-bit value (long) at an even byte offset."""
+    return w16(w, offset).cast("long") * 65536 + w16(w, _c(offset) + 2)
+
+
+def w24_low(w: Column, offset) -> Column:
+    """Low 24 bits of the 32-bit word at an even offset."""
+    return w16(w, offset).bitwiseAND(255) * 65536 + w16(w, _c(offset) + 2)
+
+
+def ws24_low(w: Column, offset) -> Column:
+    v = w24_low(w, offset)
+    return F.when(v >= 8388608, v - 16777216).otherwise(v)
+
+
+def w8_high(w: Column, offset) -> Column:
+    """The byte at an even offset (high byte of its word)."""
+    return F.shiftright(w16(w, offset), 8)
+
+
+def wf32(w: Column, offset) -> Column:
+    return float_from_bits(w32(w, offset))

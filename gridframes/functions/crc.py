@@ -1,21 +1,35 @@
-"""CRC-CCITT of frame bytes as a vectorized (Arrow-batched) pandas UDF.
+"""CRC-CCITT and 16-bit words of frame bytes, as Arrow-batched pandas UDFs.
 
 Spark has no CRC-16 built in. The checksum of a synchrophasor frame is
 CRC-16 with polynomial 0x1021, initial value 0xFFFF, no reflection and no
 final XOR (``binascii.crc_hqx`` with seed 0xFFFF computes exactly that;
 the ASCII text ``123456789`` gives 0x29B1). It covers every byte but the
 last two, which hold the stored checksum.
+
+The same pass also returns each frame's big-endian 16-bit words
+(``numpy.frombuffer``), from which every header, configuration and data
+field is read with ``element_at``. Producing the words inside the UDF keeps
+them a plain input column for the optimizer: filters on fields derived from
+them are never rewritten into repeated conversions of the frame.
 """
 
 from __future__ import annotations
 
+import sys
+
 import binascii
 import functools
 
+import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Functions of this module run inside Python workers; ship them by value so
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CRC_SEED = 0xFFFF
 
 
@@ -40,3 +54,29 @@ def _crc_udf():
 def crc_computed(frame) -> Column:
     """CRC of all bytes except the last two; null for frames under 2 bytes."""
     return _crc_udf()(F.col(frame) if isinstance(frame, str) else frame)
+
+
+def words_and_crc_of(frames: pd.Series) -> pd.DataFrame:
+    """Per frame: CRC of all bytes but the last two, and its 16-bit words
+    (an odd trailing byte becomes a last word holding just that byte)."""
+    crcs, words = [], []
+    for f in frames:
+        if f is None:
+            crcs.append(None)
+            words.append(None)
+            continue
+        n = len(f)
+        crcs.append(binascii.crc_hqx(f[:-2], CRC_SEED) if n >= 2 else None)
+        w = np.frombuffer(f, dtype=">u2", count=n // 2).astype(np.int32)
+        words.append(np.append(w, f[-1]) if n % 2 else w)
+    return pd.DataFrame({"crc": pd.Series(crcs, dtype="Int32"), "words": words})
+
+
+@functools.cache
+def _words_udf():
+    return F.pandas_udf(words_and_crc_of, "struct<crc:int,words:array<int>>")
+
+
+def words_and_crc(frame) -> Column:
+    """Struct of ``crc`` (as ``crc_computed``) and ``words`` of each frame."""
+    return _words_udf()(F.col(frame) if isinstance(frame, str) else frame)

@@ -31,29 +31,29 @@ def _range(n: Column) -> Column:
     return F.transform(F.array_repeat(F.lit(0), n), lambda x, i: i)
 
 
-def block_offsets(hx: Column, framesize: Column) -> Column:
+def block_offsets(w: Column, framesize: Column) -> Column:
     """Offsets of the PMU blocks plus the end of the last one, or null.
 
     Walks NUM_PMU blocks from byte 20. A block whose counts cannot be read
     inside the frame poisons the walk with -1. Null when NUM_PMU blocks of the
     minimum size (30 bytes) cannot fit, which also bounds the walk's length.
     """
-    num_pmu = B.u16(hx, 18)
+    num_pmu = B.w16(w, 18)
 
     def step(acc, _):
         last = F.element_at(acc, -1)
         readable = (last >= 0) & (last + _CHNAM <= framesize - 4)
-        size = (30 + 20 * B.u16(hx, last + _PHNMR) + 20 * B.u16(hx, last + _ANNMR)
-                + 260 * B.u16(hx, last + _DGNMR))
+        size = (30 + 20 * B.w16(w, last + _PHNMR) + 20 * B.w16(w, last + _ANNMR)
+                + 260 * B.w16(w, last + _DGNMR))
         return F.concat(acc, F.array(F.when(readable, last + size).otherwise(F.lit(-1))))
 
     walk = F.aggregate(F.array_repeat(F.lit(0), num_pmu), F.array(F.lit(20)), step)
     return F.when(24 + 30 * num_pmu <= framesize, walk)
 
 
-def config_is_valid(hx: Column, framesize: Column, offsets: Column) -> Column:
+def config_is_valid(w: Column, framesize: Column, offsets: Column) -> Column:
     """TIME_BASE non-zero and the blocks fill the frame exactly."""
-    return (B.u24_low(hx, 14) != 0) & F.coalesce(
+    return (B.w24_low(w, 14) != 0) & F.coalesce(
         F.element_at(offsets, -1) == framesize - 4, F.lit(False))
 
 
@@ -65,26 +65,26 @@ def data_block_size(fmt: Column, p: Column, a: Column, d: Column) -> Column:
     return 2 + p * phasor + freq + a * analog + 2 * d
 
 
-def _pmu_blocks(frame: Column, hx: Column, offsets: Column) -> Column:
+def _pmu_blocks(frame: Column, w: Column, offsets: Column) -> Column:
     """Array of per-PMU structs, data-block offsets included."""
     n = F.size(offsets) - 1
 
     def block(_, i):
         o = F.element_at(offsets, i + 1)
         end = F.element_at(offsets, i + 2)
-        fmt = B.u16(hx, o + _FORMAT)
-        p, a, d = B.u16(hx, o + _PHNMR), B.u16(hx, o + _ANNMR), B.u16(hx, o + _DGNMR)
-        fnom = B.u16(hx, end - 4)
+        fmt = B.w16(w, o + _FORMAT)
+        p, a, d = B.w16(w, o + _PHNMR), B.w16(w, o + _ANNMR), B.w16(w, o + _DGNMR)
+        fnom = B.w16(w, end - 4)
         return F.struct(
             (i + 1).alias("pmu_pos"),
             o.alias("block_offset"),
             B.latin1_text(frame, o + _STATION, 16).alias("station"),
-            B.u16(hx, o + _IDCODE).alias("pmu_id"),
+            B.w16(w, o + _IDCODE).alias("pmu_id"),
             fmt.alias("format"),
             p.alias("phnmr"), a.alias("annmr"), d.alias("dgnmr"),
             fnom.alias("fnom_word"),
             F.when(B.bit(fnom, 0), 50).otherwise(60).alias("fnom_hz"),
-            B.u16(hx, end - 2).alias("cfgcnt"),
+            B.w16(w, end - 2).alias("cfgcnt"),
             data_block_size(fmt, p, a, d).alias("data_size"),
         )
 
@@ -108,17 +108,20 @@ def decode_configs(annotated: DataFrame) -> DataFrame:
     num_pmu, data_rate, pmus, data_frame_size, frame.
     """
     cfg = annotated.where((F.col("frame_type") == "Config-2") & F.col("reason").isNull())
-    cfg = cfg.withColumn("offsets", block_offsets(F.col("hx"), F.col("framesize")))
-    cfg = cfg.where(config_is_valid(F.col("hx"), F.col("framesize"), F.col("offsets")))
-    hx = F.col("hx")
+    cfg = cfg.withColumn("offsets", block_offsets(F.col("w"), F.col("framesize")))
+    cfg = cfg.where(config_is_valid(F.col("w"), F.col("framesize"), F.col("offsets")))
+    w = F.col("w")
     cfg = cfg.select(
         "source_id", "pos", "framesize", "idcode", "soc", "fraction", "time_quality",
-        B.u24_low(hx, 14).alias("time_base"),
-        B.u16(hx, 18).alias("num_pmu"),
-        B.i16(hx, F.col("framesize") - 4).alias("data_rate"),
-        _with_data_offsets(_pmu_blocks(F.col("frame"), hx, F.col("offsets"))).alias("pmus"),
+        B.w24_low(w, 14).alias("time_base"),
+        B.w16(w, 18).alias("num_pmu"),
+        B.wi16(w, F.col("framesize") - 4).alias("data_rate"),
+        _pmu_blocks(F.col("frame"), w, F.col("offsets")).alias("blocks"),
         "frame",
     )
+    # Each step reads the previous step's column, so no array expression is
+    # inlined twice into the next one.
+    cfg = cfg.withColumn("pmus", _with_data_offsets(F.col("blocks"))).drop("blocks")
     return cfg.withColumn(
         "data_frame_size",
         F.aggregate("pmus", F.lit(16), lambda acc, b: acc + b["data_size"]),
@@ -193,19 +196,19 @@ def _unit_rows(configs: DataFrame, count: Column, skip: Column) -> DataFrame:
     blocks = pmu_blocks(configs)
     start = _units_start(F.col("block_offset"), F.col("phnmr"), F.col("annmr"), F.col("dgnmr"))
     rows = blocks.select(
-        "source_id", "config_pos", "pmu_pos", "format", F.hex("frame").alias("hx"),
+        "source_id", "config_pos", "pmu_pos", "format", B.words(F.col("frame")).alias("w"),
         (start + 4 * skip).alias("area"), F.explode(_range(count)).alias("k"))
     return rows.withColumn("at", F.col("area") + 4 * F.col("k"))
 
 
 def phasor_units(configs: DataFrame) -> DataFrame:
     rows = _unit_rows(configs, F.col("phnmr"), F.lit(0))
-    hx, at = F.col("hx"), F.col("at")
+    w, at = F.col("w"), F.col("at")
     return rows.select(
         "source_id", "config_pos", "pmu_pos", (F.col("k") + 1).alias("channel_pos"),
-        F.when(B.u8(hx, at) == 0, "V").otherwise("I").alias("unit_type"),
-        F.when(B.bit(F.col("format"), 1), 0).otherwise(B.u24_low(hx, at)).alias("scale"),
-        B.u32(hx, at).alias("raw"),
+        F.when(B.w8_high(w, at) == 0, "V").otherwise("I").alias("unit_type"),
+        F.when(B.bit(F.col("format"), 1), 0).otherwise(B.w24_low(w, at)).alias("scale"),
+        B.w32(w, at).alias("raw"),
     )
 
 
@@ -219,18 +222,18 @@ def analog_kind(top: Column) -> Column:
 
 def analog_units(configs: DataFrame) -> DataFrame:
     rows = _unit_rows(configs, F.col("annmr"), F.col("phnmr"))
-    hx, at = F.col("hx"), F.col("at")
+    w, at = F.col("w"), F.col("at")
     return rows.select(
         "source_id", "config_pos", "pmu_pos", (F.col("k") + 1).alias("channel_pos"),
-        analog_kind(B.u8(hx, at)).alias("unit_type"), B.s24_low(hx, at).alias("scale"))
+        analog_kind(B.w8_high(w, at)).alias("unit_type"), B.ws24_low(w, at).alias("scale"))
 
 
 def digital_units(configs: DataFrame) -> DataFrame:
     rows = _unit_rows(configs, F.col("dgnmr"), F.col("phnmr") + F.col("annmr"))
-    hx, at = F.col("hx"), F.col("at")
+    w, at = F.col("w"), F.col("at")
     return rows.select(
         "source_id", "config_pos", "pmu_pos", (F.col("k") + 1).alias("word_pos"),
-        B.u16(hx, at).alias("normal"), B.u16(hx, at + 2).alias("valid"))
+        B.w16(w, at).alias("normal"), B.w16(w, at + 2).alias("valid"))
 
 
 def _line(key, value) -> Column:
@@ -241,7 +244,7 @@ def _line(key, value) -> Column:
 def config_report(configs: DataFrame) -> DataFrame:
     """Every configuration as ordered (key, value) text lines, in wire order."""
     frame = F.col("frame")
-    hx = F.hex(frame)
+    w = B.words(frame)
 
     def pmu_lines(b):
         prefix = F.concat(b["pmu_pos"].cast("string"), F.lit("-"))
@@ -251,14 +254,14 @@ def config_report(configs: DataFrame) -> DataFrame:
                             lambda k: B.latin1_text(frame, o + _CHNAM + 16 * k, 16))
         units = _units_start(o, p, a, d)
         phunit = F.transform(_range(p), lambda k: F.struct(
-            F.when(B.u8(hx, units + 4 * k) == 0, "V").otherwise("I").alias("type"),
-            B.u24_low(hx, units + 4 * k).alias("scale")))
+            F.when(B.w8_high(w, units + 4 * k) == 0, "V").otherwise("I").alias("type"),
+            B.w24_low(w, units + 4 * k).alias("scale")))
         anunit = F.transform(_range(a), lambda k: F.struct(
-            B.u8(hx, units + 4 * p + 4 * k).alias("type"),
-            B.s24_low(hx, units + 4 * p + 4 * k).alias("scale")))
+            B.w8_high(w, units + 4 * p + 4 * k).alias("type"),
+            B.ws24_low(w, units + 4 * p + 4 * k).alias("scale")))
         digunit = F.transform(_range(d), lambda k: F.struct(
-            B.u16(hx, units + 4 * (p + a + k)).alias("normal"),
-            B.u16(hx, units + 4 * (p + a + k) + 2).alias("valid")))
+            B.w16(w, units + 4 * (p + a + k)).alias("normal"),
+            B.w16(w, units + 4 * (p + a + k) + 2).alias("valid")))
         fmt = b["format"]
         fmt_text = F.format_string(
             "%d (freq %s, analog %s, phasor %s, %s)", fmt,

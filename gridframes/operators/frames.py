@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridframes.functions import binary as B
-from gridframes.functions.crc import crc_computed
+from gridframes.functions.crc import crc_computed, words_and_crc
 
 # Frame types by bits 6-4 of the second sync byte; 6 and 7 are reserved.
 FRAME_TYPES = {
@@ -39,10 +39,7 @@ REASONS = [
 MIN_FRAME = 16
 
 
-def frame_type_of(hx: Column, length: Column) -> tuple[Column, Column]:
-    """(frame_type, version) from the sync word; 'Error' when it is not one."""
-    lead = B.u8(hx, 0)
-    second = B.u8(hx, 1)
+def _type_of(lead: Column, second: Column, length: Column) -> tuple[Column, Column]:
     kind = B.bits(second, 4, 3)
     label = F.lit("Error")
     for code, name in sorted(FRAME_TYPES.items(), reverse=True):
@@ -54,36 +51,47 @@ def frame_type_of(hx: Column, length: Column) -> tuple[Column, Column]:
     return frame_type, version
 
 
-def annotate(frames: DataFrame) -> DataFrame:
-    """Add hex text, length, type, checksum and header fields to frames.
+def frame_type_of(hx: Column, length: Column) -> tuple[Column, Column]:
+    """(frame_type, version) from the sync word; 'Error' when it is not one."""
+    return _type_of(B.u8(hx, 0), B.u8(hx, 1), length)
+
 
-    Adds: ``hx`` (hex text, for the field readers), ``length``, ``framesize``,
-    ``frame_type``, ``version``, ``crc_read``, ``crc_computed``, ``crc_ok``,
-    ``idcode``, ``soc``, ``fraction``, ``time_quality`` and ``reason``: the
-    first of bad_sync, truncated, bad_size, bad_crc and unknown_type that
-    holds. The configuration-dependent reasons are added by the binder.
+def annotate(frames: DataFrame) -> DataFrame:
+    """Add words, length, type, checksum and header fields to frames.
+
+    Adds: ``w`` (the frame's 16-bit words, for the field readers),
+    ``length``, ``framesize``, ``frame_type``, ``version``, ``crc_read``,
+    ``crc_computed``, ``crc_ok``, ``idcode``, ``soc``, ``fraction``,
+    ``time_quality`` and ``reason``: the first of bad_sync, truncated,
+    bad_size, bad_crc and unknown_type that holds. The configuration-dependent
+    reasons are added by the binder.
     """
-    df = frames.withColumn("hx", F.hex("frame")).withColumn(
-        "length", F.length("frame")).withColumn("crc_computed", crc_computed("frame"))
-    hx, length = F.col("hx"), F.col("length")
-    frame_type, version = frame_type_of(hx, length)
+    df = frames.withColumn("_wc", words_and_crc("frame")).select(
+        "*", F.col("_wc.words").alias("w"), F.length("frame").alias("length"),
+        F.col("_wc.crc").alias("crc_computed")).drop("_wc")
+    w, length = F.col("w"), F.col("length")
+    lead = B.w8_high(w, 0)
+    second = B.w16(w, 0).bitwiseAND(255)
+    frame_type, version = _type_of(lead, second, length)
     has_header = length >= 14
-    crc_read = F.when(length >= 2, B.u16(hx, length - 2))
+    crc_read = (F.when(length < 2, F.lit(None).cast("int"))
+                .when(length % 2 == 0, B.w16(w, length - 2))
+                .otherwise(B.u16(F.hex("frame"), length - 2)))
     df = df.select(
         "*",
-        F.when(length >= 4, B.u16(hx, 2)).alias("framesize"),
+        F.when(length >= 4, B.w16(w, 2)).alias("framesize"),
         frame_type.alias("frame_type"),
         version.alias("version"),
         crc_read.alias("crc_read"),
-        F.when(has_header, B.u16(hx, 4)).alias("idcode"),
-        F.when(has_header, B.u32(hx, 6)).alias("soc"),
-        F.when(has_header, B.u8(hx, 10)).alias("time_quality"),
-        F.when(has_header, B.u24_low(hx, 10)).alias("fraction"),
+        F.when(has_header, B.w16(w, 4)).alias("idcode"),
+        F.when(has_header, B.w32(w, 6)).alias("soc"),
+        F.when(has_header, B.w8_high(w, 10)).alias("time_quality"),
+        F.when(has_header, B.w24_low(w, 10)).alias("fraction"),
     )
     crc_ok = F.coalesce(F.col("crc_read") == F.col("crc_computed"), F.lit(False))
     n = F.col("framesize")
     reason = (
-        F.when((length < 4) | (B.u8(hx, 0) != 0xAA), F.lit("bad_sync"))
+        F.when((length < 4) | (lead != 0xAA), F.lit("bad_sync"))
         .when(length < n, F.lit("truncated"))
         .when((n < MIN_FRAME) | (length > n), F.lit("bad_size"))
         .when(~crc_ok, F.lit("bad_crc"))
@@ -126,7 +134,7 @@ def decode_headers(frames: DataFrame) -> DataFrame:
 def command_frames(annotated: DataFrame) -> DataFrame:
     """Valid command frames with their command word (u16 at byte 14)."""
     return annotated.where((F.col("frame_type") == "Command") & F.col("reason").isNull()).select(
-        "source_id", "pos", "idcode", "soc", B.u16(F.col("hx"), 14).alias("command"))
+        "source_id", "pos", "idcode", "soc", B.w16(F.col("w"), 14).alias("command"))
 
 
 def header_messages(annotated: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ STAT_FLAGS = [
 ]
 
 
-def _block_values(hx: Column, o: Column, fmt: Column, p: Column, a: Column, d: Column):
+def _block_values(w: Column, o: Column, fmt: Column, p: Column, a: Column, d: Column):
     """Column expressions for one PMU data block starting at byte ``o``."""
     polar, phasor_float = B.bit(fmt, 0), B.bit(fmt, 1)
     analog_float, freq_float = B.bit(fmt, 2), B.bit(fmt, 3)
@@ -46,22 +46,22 @@ def _block_values(hx: Column, o: Column, fmt: Column, p: Column, a: Column, d: C
 
     def phasor(_, k):
         at = o + 2 + k * psize
-        first = (F.when(phasor_float, B.f32(hx, at))
-                 .when(polar, B.u16(hx, at).cast("double"))
-                 .otherwise(B.i16(hx, at).cast("double")))
-        second = F.when(phasor_float, B.f32(hx, at + 4)).otherwise(B.i16(hx, at + 2).cast("double"))
+        first = (F.when(phasor_float, B.wf32(w, at))
+                 .when(polar, B.w16(w, at).cast("double"))
+                 .otherwise(B.wi16(w, at).cast("double")))
+        second = F.when(phasor_float, B.wf32(w, at + 4)).otherwise(B.wi16(w, at + 2).cast("double"))
         return F.struct(first.alias("a"), second.alias("b"))
 
     fo = o + 2 + p * psize
-    freq = F.when(freq_float, B.f32(hx, fo)).otherwise(B.i16(hx, fo).cast("double"))
-    dfreq = F.when(freq_float, B.f32(hx, fo + 4)).otherwise(B.i16(hx, fo + 2).cast("double"))
+    freq = F.when(freq_float, B.wf32(w, fo)).otherwise(B.wi16(w, fo).cast("double"))
+    dfreq = F.when(freq_float, B.wf32(w, fo + 4)).otherwise(B.wi16(w, fo + 2).cast("double"))
     ao = fo + F.when(freq_float, 8).otherwise(4)
     analogs = F.transform(_range(a), lambda _, k: F.when(
-        analog_float, B.f32(hx, ao + 4 * k)).otherwise(B.i16(hx, ao + 2 * k).cast("double")))
+        analog_float, B.wf32(w, ao + 4 * k)).otherwise(B.wi16(w, ao + 2 * k).cast("double")))
     do = ao + a * F.when(analog_float, 4).otherwise(2)
-    digitals = F.transform(_range(d), lambda _, k: B.u16(hx, do + 2 * k))
+    digitals = F.transform(_range(d), lambda _, k: B.w16(w, do + 2 * k))
     return {
-        "stat": B.u16(hx, o),
+        "stat": B.w16(w, o),
         "freq": freq,
         "dfreq": dfreq,
         "phasors": F.transform(_range(p), phasor),
@@ -71,9 +71,9 @@ def _block_values(hx: Column, o: Column, fmt: Column, p: Column, a: Column, d: C
 
 
 def _decode_blocks(rows: DataFrame, ts: Column) -> DataFrame:
-    """Rows with hx, header fields and one PMU's layout → measurement rows."""
-    hx = F.col("hx")
-    vals = _block_values(hx, F.col("data_offset"), F.col("format"),
+    """Rows with words, header fields and one PMU's layout → measurement rows."""
+    w = F.col("w")
+    vals = _block_values(w, F.col("data_offset"), F.col("format"),
                          F.col("phnmr"), F.col("annmr"), F.col("dgnmr"))
     return rows.select(
         "source_id", "pos", "config_pos", "framesize", "idcode", "soc", "fraction",
@@ -85,7 +85,7 @@ def _decode_blocks(rows: DataFrame, ts: Column) -> DataFrame:
 def decode_measurements(bound_valid_data: DataFrame) -> DataFrame:
     """Valid data frames with a bound ``cfg`` → one row per frame and PMU."""
     rows = bound_valid_data.select(
-        "source_id", "pos", "hx", "framesize", "idcode", "soc", "fraction", "time_quality",
+        "source_id", "pos", "w", "framesize", "idcode", "soc", "fraction", "time_quality",
         F.col("cfg.config_pos").alias("config_pos"), F.col("cfg.time_base").alias("time_base"),
         F.inline("cfg.pmus"))
     ts = event_time(F.col("soc"), F.col("fraction"), F.col("time_base"))
@@ -117,7 +117,7 @@ def decode_fixed_layout(annotated: DataFrame, num_pmu: int = 1, phnmr: int = 3,
         for i in range(num_pmu)
     ]) if num_pmu else F.array().cast("array<struct<pmu_pos:int,data_offset:int>>")
     rows = annotated.where(ok).select(
-        "source_id", "pos", "hx", "framesize", "idcode", "soc", "fraction", "time_quality",
+        "source_id", "pos", "w", "framesize", "idcode", "soc", "fraction", "time_quality",
         F.lit(None).cast("long").alias("config_pos"), F.inline(layout),
     ).select(
         "*", F.lit(None).cast("int").alias("pmu_id"), F.lit(fmt).alias("format"),
@@ -137,7 +137,7 @@ def receiver_frequency_feed(annotated: DataFrame) -> DataFrame:
     return annotated.where(checked & (F.col("length") >= 50)).select(
         "source_id", "pos",
         event_time(F.col("soc"), F.col("fraction"), F.lit(1_000_000)).alias("ts"),
-        B.f32(F.col("hx"), 40).alias("freq"),
+        B.wf32(F.col("w"), 40).alias("freq"),
     )
 
 

@@ -30,8 +30,8 @@ def pmu_channels(configs: DataFrame) -> DataFrame:
     ph_name, ph_unit, ph_scale (phasors); an_name, an_unit, an_scale
     (analogs); dg_name (16 per word, bit 0 first), dg_normal, dg_valid.
     """
-    blocks = pmu_blocks(configs).withColumn("hx", F.hex("frame"))
-    frame, hx, o = F.col("frame"), F.col("hx"), F.col("block_offset")
+    blocks = pmu_blocks(configs).withColumn("w", B.words(F.col("frame")))
+    frame, w, o = F.col("frame"), F.col("w"), F.col("block_offset")
     p, a, d = F.col("phnmr"), F.col("annmr"), F.col("dgnmr")
     units = _units_start(o, p, a, d)
 
@@ -42,17 +42,17 @@ def pmu_channels(configs: DataFrame) -> DataFrame:
     return blocks.select(
         "source_id", "config_pos", "pmu_pos", "pmu_id", "format", "fnom_hz",
         F.transform(_range(p), lambda k: name(k)).alias("ph_name"),
-        F.transform(_range(p), lambda k: F.when(B.u8(hx, units + 4 * k) == 0, "V")
+        F.transform(_range(p), lambda k: F.when(B.w8_high(w, units + 4 * k) == 0, "V")
                     .otherwise("I")).alias("ph_unit"),
-        F.transform(_range(p), lambda k: F.when(phasor_int, B.u24_low(hx, units + 4 * k))
+        F.transform(_range(p), lambda k: F.when(phasor_int, B.w24_low(w, units + 4 * k))
                     .otherwise(0)).alias("ph_scale"),
         F.transform(_range(a), lambda k: name(p + k)).alias("an_name"),
-        F.transform(_range(a), lambda k: analog_kind(B.u8(hx, units + 4 * (p + k))))
+        F.transform(_range(a), lambda k: analog_kind(B.w8_high(w, units + 4 * (p + k))))
         .alias("an_unit"),
-        F.transform(_range(a), lambda k: B.s24_low(hx, units + 4 * (p + k))).alias("an_scale"),
+        F.transform(_range(a), lambda k: B.ws24_low(w, units + 4 * (p + k))).alias("an_scale"),
         F.transform(_range(16 * d), lambda k: name(p + a + k)).alias("dg_name"),
-        F.transform(_range(d), lambda k: B.u16(hx, units + 4 * (p + a + k))).alias("dg_normal"),
-        F.transform(_range(d), lambda k: B.u16(hx, units + 4 * (p + a + k) + 2)).alias("dg_valid"),
+        F.transform(_range(d), lambda k: B.w16(w, units + 4 * (p + a + k))).alias("dg_normal"),
+        F.transform(_range(d), lambda k: B.w16(w, units + 4 * (p + a + k) + 2)).alias("dg_valid"),
     )
 
 
@@ -131,19 +131,19 @@ def digital_channels(joined: DataFrame) -> DataFrame:
     """Each digital word as sixteen named bits with state, normal and valid."""
     words = joined.select(
         "source_id", "pos", "pmu_pos", "pmu_id", "ts", "dg_name", "dg_normal", "dg_valid",
-        F.posexplode("digitals").alias("w", "word"))
+        F.posexplode("digitals").alias("wi", "word"))
     bits = words.select("*", F.explode(_range(F.lit(16))).alias("bit"))
     shift = F.pow(F.lit(2), F.col("bit")).cast("int")
 
     def bit_of(v: Column) -> Column:
         return v.bitwiseAND(shift) != 0
 
-    normal = bit_of(F.element_at("dg_normal", F.col("w") + 1))
+    normal = bit_of(F.element_at("dg_normal", F.col("wi") + 1))
     state = bit_of(F.col("word"))
     return bits.select(
-        "source_id", "pos", "pmu_pos", (F.col("w") + 1).alias("word_pos"), "bit", "ts",
-        F.element_at("dg_name", F.col("w") * 16 + F.col("bit") + 1).alias("name"),
+        "source_id", "pos", "pmu_pos", (F.col("wi") + 1).alias("word_pos"), "bit", "ts",
+        F.element_at("dg_name", F.col("wi") * 16 + F.col("bit") + 1).alias("name"),
         state.alias("state"), normal.alias("normal"),
-        bit_of(F.element_at("dg_valid", F.col("w") + 1)).alias("valid"),
+        bit_of(F.element_at("dg_valid", F.col("wi") + 1)).alias("valid"),
         (state != normal).alias("abnormal"), "pmu_id",
     )

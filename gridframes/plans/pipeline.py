@@ -61,11 +61,11 @@ def valid_configs(raw: DataFrame) -> DataFrame:
 
 def final_reason(frames: DataFrame) -> DataFrame:
     """Add the configuration-dependent reasons to annotated, bound frames."""
-    hx, n = F.col("hx"), F.col("framesize")
+    w, n = F.col("w"), F.col("framesize")
     checked = F.col("reason").isNull()
     config2 = checked & (F.col("frame_type") == "Config-2")
     data = checked & (F.col("frame_type") == "Data")
-    bad_config = config2 & ~config_is_valid(hx, n, block_offsets(hx, n))
+    bad_config = config2 & ~config_is_valid(w, n, block_offsets(w, n))
     reason = (
         F.when(~checked, F.col("reason"))
         .when(bad_config, F.lit("bad_config"))
