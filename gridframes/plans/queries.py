@@ -458,3 +458,25 @@ def capture_file_ingest(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/measurements").select(
         "source_id", "pos", "config_pos", "idcode", "ts", "pmu_pos", "pmu_id", "format", "stat",
         "freq", "dfreq", "phasors", "analogs", "digitals")
+
+
+# ------------------------------------------------------------------ models
+
+def frequency_ar_model(spark: SparkSession, base: str) -> DataFrame:
+    from gridframes.plans import models
+    return models.frequency_ar_model(_eu(_decoded(spark, base)))
+
+
+def oscillation_modes(spark: SparkSession, base: str) -> DataFrame:
+    from gridframes.plans import models
+    return models.oscillation_modes(_eu(_decoded(spark, base)))
+
+
+def frequency_anomaly_scores(spark: SparkSession, base: str) -> DataFrame:
+    from gridframes.plans import models
+    return models.frequency_anomaly_scores(_eu(_decoded(spark, base)))
+
+
+def pmu_frequency_clusters(spark: SparkSession, base: str) -> DataFrame:
+    from gridframes.plans import models
+    return models.pmu_frequency_clusters(_eu(_decoded(spark, base)))
