@@ -144,3 +144,34 @@ def header_messages(annotated: DataFrame) -> DataFrame:
         "source_id", "pos", "idcode", "soc",
         B.latin1_text(F.col("frame"), 14, F.col("length") - 16).alias("text"),
     )
+
+
+# Reference SQL (DuckDB) for ``classify_frames`` over a ``pmu_frames`` view.
+CLASSIFY_FRAMES_SQL = """
+WITH f AS (SELECT source_id, pos, min(frame) AS frame FROM pmu_frames GROUP BY source_id, pos),
+h AS (SELECT source_id, pos, octet_length(frame) AS n, hex(frame) AS hx FROM f),
+b AS (SELECT source_id, pos, n, substr(hx, 1, 2) AS lead,
+             CASE WHEN n >= 2 THEN ('0x' || substr(hx, 3, 2))::INTEGER END AS s FROM h)
+SELECT source_id, pos,
+       CASE WHEN n < 2 OR lead <> 'AA' THEN 'Error'
+            WHEN (s & 128) <> 0 THEN 'Error'
+            ELSE CASE (s >> 4) & 7 WHEN 0 THEN 'Data' WHEN 1 THEN 'Header'
+                 WHEN 2 THEN 'Config-1' WHEN 3 THEN 'Config-2' WHEN 4 THEN 'Command'
+                 WHEN 5 THEN 'Config-3' ELSE 'Error' END END AS frame_type,
+       CASE WHEN n < 2 OR lead <> 'AA' THEN NULL ELSE s & 15 END AS version
+FROM b
+"""
+
+# Reference SQL (DuckDB) for ``decode_headers`` over a ``pmu_frames`` view.
+DECODE_HEADERS_SQL = """
+WITH f AS (SELECT source_id, pos, min(frame) AS frame FROM pmu_frames GROUP BY source_id, pos),
+h AS (SELECT source_id, pos, hex(frame) AS hx FROM f
+      WHERE octet_length(frame) >= 14 AND substr(hex(frame), 1, 2) = 'AA')
+SELECT source_id, pos,
+       ('0x' || substr(hx, 5, 4))::INTEGER AS framesize,
+       ('0x' || substr(hx, 9, 4))::INTEGER AS idcode,
+       ('0x' || substr(hx, 13, 8))::BIGINT AS soc,
+       ('0x' || substr(hx, 21, 2))::INTEGER AS time_quality,
+       ('0x' || substr(hx, 23, 6))::INTEGER AS fraction
+FROM h
+"""

@@ -371,11 +371,17 @@ def zone_of(source_id: Column) -> Column:
                   F.substring_index(source_id, "-", 1)).otherwise(source_id)
 
 
-def approx_distinct_pmus(measurements: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct reporting PMUs per zone and UTC day (HyperLogLog++ sketch)."""
+def approx_distinct_pmus(measurements: DataFrame) -> DataFrame:
+    """Distinct reporting PMUs per zone and UTC day.
+
+    Counted exactly in two aggregations (distinct PMU-days, then a count per
+    zone and day), which needs no more memory per task than a sketch-based
+    estimate would and stays exact for small counts.
+    """
     df = measurements.where(F.col("ts").isNotNull() & F.col("pmu_id").isNotNull())
-    return df.groupBy(zone_of(F.col("source_id")).alias("zone"), utc_date(F.col("ts")).alias("day")).agg(
-        F.approx_count_distinct(F.struct("source_id", "pmu_id"), rsd).alias("pmus"))
+    pmu_days = df.groupBy(zone_of(F.col("source_id")).alias("zone"),
+                          utc_date(F.col("ts")).alias("day"), "source_id", "pmu_id").agg()
+    return pmu_days.groupBy("zone", "day").agg(F.count(F.lit(1)).alias("pmus"))
 
 
 def approx_heavy_sources(frames: DataFrame, share: float = 0.01) -> DataFrame:

@@ -169,3 +169,27 @@ def read_captures(spark: SparkSession, base: str) -> DataFrame:
     topic = topic_ranges(read_table(spark, base, "frame_topic")).select(
         F.lit("topic").alias("origin"), "source_id", "pos", "data")
     return chunks.unionByName(files).unionByName(topic).where(F.length("data") > 0)
+
+
+# Reference SQL (DuckDB) for ``dedup_frames`` over a ``pmu_frames`` view.
+DEDUP_FRAMES_SQL = """
+SELECT source_id, pos, min(frame) AS frame, min(received_at) AS received_at,
+       count(*) AS copies
+FROM pmu_frames
+GROUP BY source_id, pos
+"""
+
+# Reference SQL (DuckDB) for ``read_captures`` over views of the three tables.
+READ_CAPTURES_SQL = """
+SELECT 'chunks' AS origin, source_id, pos, min(data) AS data
+FROM capture_chunks GROUP BY source_id, pos HAVING octet_length(min(data)) > 0
+UNION ALL
+SELECT 'files', path, 0, content FROM capture_files WHERE octet_length(content) > 0
+UNION ALL
+SELECT 'topic', source_id, pos, data FROM (
+    SELECT decode(key) AS source_id, value AS data,
+           coalesce(sum(octet_length(value)) OVER (
+               PARTITION BY key ORDER BY "partition", "offset"
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS pos
+    FROM frame_topic) WHERE octet_length(data) > 0
+"""
