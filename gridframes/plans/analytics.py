@@ -379,8 +379,8 @@ def approx_distinct_pmus(measurements: DataFrame) -> DataFrame:
     estimate would and stays exact for small counts.
     """
     df = measurements.where(F.col("ts").isNotNull() & F.col("pmu_id").isNotNull())
-    pmu_days = df.groupBy(zone_of(F.col("source_id")).alias("zone"),
-                          utc_date(F.col("ts")).alias("day"), "source_id", "pmu_id").agg()
+    pmu_days = df.select(zone_of(F.col("source_id")).alias("zone"),
+                         utc_date(F.col("ts")).alias("day"), "source_id", "pmu_id").distinct()
     return pmu_days.groupBy("zone", "day").agg(F.count(F.lit(1)).alias("pmus"))
 
 
