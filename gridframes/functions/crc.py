@@ -74,7 +74,9 @@ def words_and_crc_of(frames: pd.Series) -> pd.DataFrame:
 
 @functools.cache
 def _words_udf():
-    return F.pandas_udf(words_and_crc_of, "struct<crc:int,words:array<int>>")
+    # Marked non-deterministic only so that the optimizer never copies the
+    # call into pushed-down filters (which would run it twice per row).
+    return F.pandas_udf(words_and_crc_of, "struct<crc:int,words:array<int>>").asNondeterministic()
 
 
 def words_and_crc(frame) -> Column:
