@@ -50,14 +50,20 @@ def binding_table(configs: DataFrame) -> DataFrame:
     )
 
 
-def _maybe_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def prepare_binding(configs: DataFrame, bucket_bytes: int = SPAN_BUCKET_BYTES,
                     max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, DataFrame]:
-    """Materialize the (tail, spans) join sides and decide broadcast by size."""
+    """Build the (tail, spans) join sides from one materialized table.
+
+    The table has one row per valid configuration; its measured size bounds
+    both sides (spans add a row per extra 64 MiB a configuration governs,
+    counted from the same table), so both are broadcast or both shuffle.
+    """
     table = materialize(binding_table(configs))
+    span_rows = F.when(F.col("next_pos").isNull(), 0).otherwise(
+        B.floordiv(F.col("next_pos") - 1, bucket_bytes)
+        - B.floordiv(F.col("config_pos"), bucket_bytes) + 1)
+    size = table.agg(F.count(F.lit(1)).alias("n"), F.sum(span_rows).alias("spans")).first()
+    small = (size["n"] or 0) + (size["spans"] or 0) <= max_broadcast_rows
     tail = table.where(F.col("next_pos").isNull()).select(
         F.col("source_id").alias("t_source_id"), F.col("idcode").alias("t_idcode"),
         _bound_struct("t"))
@@ -67,8 +73,9 @@ def prepare_binding(configs: DataFrame, bucket_bytes: int = SPAN_BUCKET_BYTES,
         F.explode(F.sequence(B.floordiv(F.col("config_pos"), bucket_bytes),
                              B.floordiv(F.col("next_pos") - 1, bucket_bytes))).alias("s_bucket"),
         _bound_struct("s"))
-    return (_maybe_broadcast(materialize(tail), max_broadcast_rows),
-            _maybe_broadcast(materialize(spans), max_broadcast_rows))
+    if small:
+        return F.broadcast(tail), F.broadcast(spans)
+    return tail, spans
 
 
 def _bound_struct(prefix: str) -> Column:
