@@ -20,6 +20,7 @@ from gridframes.operators import units as U
 from gridframes.operators.binding import bind_config as binding_report
 from gridframes.plans import analytics as A
 from gridframes.plans import jobs as J
+from gridframes.plans.materialize import materialize
 from gridframes.plans.pipeline import Decoded, decode_frames
 from gridframes.sources import captures as S
 from gridframes.sources.splitter import split_frames as cut_frames
@@ -407,7 +408,9 @@ def _decode_stream_frames(cut: DataFrame) -> tuple[Decoded, DataFrame]:
 def chunk_capture_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Reassemble frames from tapped chunks, then validate and decode them."""
     folder = J.table_folder(spark, "chunk_capture_ingest", base)
-    cut = split_frames(spark, base)
+    # The cut frames feed the configuration pass, the frame pass and the
+    # rejects: written once instead of scanning the bytes again for each.
+    cut = materialize(split_frames(spark, base))
     decoded, skipped = _decode_stream_frames(cut)
     J.write_table(decoded.rejects.unionByName(skipped.select("source_id", "pos", "reason", "frame")),
                   f"{folder}/rejects")
@@ -417,7 +420,7 @@ def chunk_capture_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 def capture_file_inventory(spark: SparkSession, base: str) -> DataFrame:
     files = S.read_table(spark, base, "capture_files")
-    cut = cut_frames(S.file_ranges(files))
+    cut = materialize(cut_frames(S.file_ranges(files)))
     decoded, _ = _decode_stream_frames(cut)
     per_file = cut.groupBy(F.col("source_id").alias("path")).agg(
         F.sum(F.col("reason").isNull().cast("long")).alias("frames"),
@@ -447,7 +450,7 @@ def capture_file_ingest(spark: SparkSession, base: str) -> DataFrame:
     seen_path = f"{folder}/processed_files"
     if J.exists(spark, seen_path):
         files = files.join(spark.read.parquet(seen_path), "path", "left_anti")
-    cut = cut_frames(S.file_ranges(files))
+    cut = materialize(cut_frames(S.file_ranges(files)))
     decoded, skipped = _decode_stream_frames(cut)
     rows = decoded.measurements.withColumn("day", A.utc_date(F.col("ts")))
     J.merge_new_keys(spark, rows, f"{folder}/measurements", J.MEASUREMENT_KEY, "day")
