@@ -97,3 +97,45 @@ def test_top_rocof_readings(decoded):
     got = [(r.rank, r.source_id, r.pos, r.pmu_pos) for r in
            A.top_rocof_readings(eu).orderBy("rank").collect()]
     assert got == want
+
+
+def test_source_health_hourly(decoded):
+    d, _ = decoded
+    rows = d.frames.select("source_id", "received_at", "reason", "frame_type", "copies").collect()
+    want = defaultdict(lambda: [0, 0, 0, 0, 0])
+    for r in rows:
+        hour = r.received_at.replace(minute=0, second=0, microsecond=0) if r.received_at else None
+        c = want[(r.source_id, hour)]
+        c[0] += 1
+        c[1] += r.reason is None
+        c[2] += r.reason is not None
+        c[3] += r.reason is None and r.frame_type == "Data"
+        c[4] += r.copies - 1
+    got = {(r.source_id, r.hour): [r.frames, r.valid_frames, r.rejected_frames, r.data_frames,
+                                   r.redelivered_rows] for r in A.source_health_hourly(d.frames).collect()}
+    assert got == dict(want)
+
+
+def test_pmu_config_history(decoded):
+    from gridframes.operators.configs import pmu_configs
+    d, _ = decoded
+    fields = ["station", "format", "phnmr", "annmr", "dgnmr", "fnom_hz", "cfgcnt"]
+    rows = pmu_configs(d.configs).collect()
+    groups = defaultdict(list)
+    for r in rows:
+        groups[(r.source_id, r.pmu_id)].append(r)
+    want = set()
+    for key, rs in groups.items():
+        rs.sort(key=lambda r: r.config_pos)
+        versions = []
+        for r in rs:
+            attrs = tuple(getattr(r, f) for f in fields)
+            if versions and versions[-1][1] == attrs:
+                versions[-1][2] += 1
+            else:
+                versions.append([r.config_pos, attrs, 1])
+        for i, (start, attrs, n) in enumerate(versions):
+            end = versions[i + 1][0] if i + 1 < len(versions) else None
+            want.add((*key, start, end, end is None, n, *attrs))
+    got = {tuple(r) for r in A.pmu_config_history(pmu_configs(d.configs)).collect()}
+    assert got == want
