@@ -139,3 +139,70 @@ def test_pmu_config_history(decoded):
             want.add((*key, start, end, end is None, n, *attrs))
     got = {tuple(r) for r in A.pmu_config_history(pmu_configs(d.configs)).collect()}
     assert got == want
+
+
+def test_clock_anomalies(decoded):
+    from datetime import timedelta
+    d, _ = decoded
+    rows = A.valid_data_times(d.frames).collect()
+    groups = defaultdict(list)
+    for r in rows:
+        groups[r.source_id].append(r)
+    want = {}
+    for src, rs in groups.items():
+        rs.sort(key=lambda r: r.pos)
+        back = sum(1 for a, b in zip(rs, rs[1:]) if b.ts < a.ts)
+        ahead = sum(1 for r in rs if r.received_at and r.ts > r.received_at + timedelta(seconds=60))
+        behind = sum(1 for r in rs if r.received_at and r.ts < r.received_at - timedelta(days=1))
+        want[src] = (len(rs), back, ahead, behind, min(r.ts for r in rs), max(r.ts for r in rs))
+    got = {r.source_id: (r.frames, r.backwards, r.ahead, r.behind, r.min_ts, r.max_ts)
+           for r in A.clock_anomalies(d.frames).collect()}
+    assert got == want
+
+
+def test_fleet_frequency_second(decoded):
+    _, eu = decoded
+    rows = [r for r in eu.select("source_id", "pmu_id", "ts", "freq_hz", "fnom_hz").collect()
+            if r.ts is not None and r.freq_hz is not None and math.isfinite(r.freq_hz)]
+    groups = defaultdict(list)
+    for r in rows:
+        groups[(r.fnom_hz, r.ts.replace(microsecond=0))].append(r)
+    got = {(r.fnom_hz, r.second): r for r in A.fleet_frequency_second(eu).collect()}
+    assert set(got) == set(groups)
+    for key, rs in groups.items():
+        g = got[key]
+        assert g.readings == len(rs)
+        assert g.sources == len({r.source_id for r in rs})
+        assert g.pmus == len({(r.source_id, r.pmu_id) for r in rs})
+        assert g.min_hz == min(r.freq_hz for r in rs) and g.max_hz == max(r.freq_hz for r in rs)
+        assert g.mean_hz == pytest.approx(sum(r.freq_hz for r in rs) / len(rs))
+
+
+def test_phase_angle_difference(decoded):
+    _, eu = decoded
+    coords = U.phasor_coordinates(eu).where((F.col("channel_pos") == 1) & (F.col("unit_type") == "V"))
+    rows = coords.select("source_id", "pos", "pmu_pos", "angle").collect()
+    by_frame = defaultdict(dict)
+    for r in rows:
+        by_frame[(r.source_id, r.pos)][r.pmu_pos] = r.angle
+    want = {}
+    for (src, pos), angles in by_frame.items():
+        if 1 not in angles:
+            continue
+        for p, a in angles.items():
+            if p == 1:
+                continue
+            d = a - angles[1]
+            if math.isnan(d):
+                want[(src, pos, p)] = d
+                continue
+            while d > math.pi:
+                d -= 2 * math.pi
+            while d <= -math.pi:
+                d += 2 * math.pi
+            want[(src, pos, p)] = d
+    got = {(r.source_id, r.pos, r.pmu_pos): r.diff for r in A.phase_angle_difference(
+        U.phasor_coordinates(eu)).collect()}
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert (math.isnan(v) and math.isnan(got[k])) or got[k] == pytest.approx(v, abs=1e-9)
