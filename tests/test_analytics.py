@@ -206,3 +206,20 @@ def test_phase_angle_difference(decoded):
     assert set(got) == set(want)
     for k, v in want.items():
         assert (math.isnan(v) and math.isnan(got[k])) or got[k] == pytest.approx(v, abs=1e-9)
+
+
+def test_digital_state_changes(decoded):
+    d, _ = decoded
+    bits = U.digital_channels(U.with_channels(d.measurements, U.channel_table(d.configs)))
+    rows = [r for r in bits.collect() if r.ts is not None]
+    groups = defaultdict(list)
+    for r in rows:
+        groups[(r.source_id, r.pmu_id, r.word_pos, r.bit)].append(r)
+    want = set()
+    for key, rs in groups.items():
+        rs.sort(key=lambda r: (r.ts, r.pos))
+        for a, b in zip(rs, rs[1:]):
+            if a.state != b.state:
+                want.add((*key, b.pos, b.ts, b.name, a.state, b.state, b.abnormal))
+    got = {tuple(r) for r in A.digital_state_changes(bits).collect()}
+    assert got == want
