@@ -14,8 +14,8 @@ ever compared with more than one candidate:
 * the last configuration of a key governs everything after it, joined on
   (source_id, idcode) alone (one row per key).
 
-Both sides are built from configurations only. They are materialized first,
-and each is broadcast only when its measured row count is under a bound;
+Both sides are built from configurations only, which are materialized first;
+the sides are broadcast only when their measured row count is under a bound;
 otherwise the joins shuffle on their keys and adaptive execution splits
 skewed partitions.
 """
@@ -26,7 +26,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridframes.functions import binary as B
-from gridframes.plans.materialize import materialize
 
 # Byte-range bucket of the span join (64 MiB of a source's stream).
 SPAN_BUCKET_BYTES = 1 << 26
@@ -52,13 +51,15 @@ def binding_table(configs: DataFrame) -> DataFrame:
 
 def prepare_binding(configs: DataFrame, bucket_bytes: int = SPAN_BUCKET_BYTES,
                     max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, DataFrame]:
-    """Build the (tail, spans) join sides from one materialized table.
+    """Build the (tail, spans) join sides from the materialized configurations.
 
     The table has one row per valid configuration; its measured size bounds
     both sides (spans add a row per extra 64 MiB a configuration governs,
     counted from the same table), so both are broadcast or both shuffle.
     """
-    table = materialize(binding_table(configs))
+    # ``configs`` is already materialized and small; the window over it is
+    # cheap to evaluate for each join side.
+    table = binding_table(configs)
     span_rows = F.when(F.col("next_pos").isNull(), 0).otherwise(
         B.floordiv(F.col("next_pos") - 1, bucket_bytes)
         - B.floordiv(F.col("config_pos"), bucket_bytes) + 1)
