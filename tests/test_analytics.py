@@ -223,3 +223,38 @@ def test_digital_state_changes(decoded):
                 want.add((*key, b.pos, b.ts, b.name, a.state, b.state, b.abnormal))
     got = {tuple(r) for r in A.digital_state_changes(bits).collect()}
     assert got == want
+
+
+def test_frame_latency(decoded):
+    d, _ = decoded
+    rows = [r for r in A.valid_data_times(d.frames).collect() if r.received_at is not None]
+    want = defaultdict(list)
+    for r in rows:
+        hour = r.received_at.replace(minute=0, second=0, microsecond=0)
+        want[(r.source_id, hour)].append((r.received_at - r.ts).total_seconds())
+    got = {(r.source_id, r.hour): r for r in A.frame_latency(d.frames).collect()}
+    assert set(got) == set(want)
+    for k, lat in want.items():
+        g = got[k]
+        assert g.frames == len(lat) and g.late_frames == sum(x > 2 for x in lat)
+        assert g.max_latency_s == pytest.approx(max(lat)) and g.min_latency_s == pytest.approx(min(lat))
+
+
+def test_source_sessions(decoded):
+    d, _ = decoded
+    frames = A.valid_data_times(d.frames).collect()
+    by_cfg = defaultdict(list)
+    for r in frames:
+        by_cfg[(r.source_id, r.config_pos)].append(r.ts)
+    got = {(r.source_id, r.config_pos): r for r in A.source_sessions(d.frames, d.configs).collect()}
+    configs = d.configs.select("source_id", "pos", "data_rate").collect()
+    assert set(got) == {(c.source_id, c.pos) for c in configs}
+    for c in configs:
+        g, ts = got[(c.source_id, c.pos)], by_cfg.get((c.source_id, c.pos), [])
+        assert g.data_frames == len(ts)
+        assert g.first_ts == (min(ts) if ts else None) and g.last_ts == (max(ts) if ts else None)
+        rate = c.data_rate
+        assert g.configured_rate == (None if rate == 0 else (rate if rate > 0 else 1 / -rate))
+        span = (max(ts) - min(ts)).total_seconds() if ts else 0
+        want = (len(ts) - 1) / span if span > 0 else None
+        assert (g.observed_rate is None and want is None) or g.observed_rate == pytest.approx(want)
