@@ -258,3 +258,22 @@ def test_source_sessions(decoded):
         span = (max(ts) - min(ts)).total_seconds() if ts else 0
         want = (len(ts) - 1) / span if span > 0 else None
         assert (g.observed_rate is None and want is None) or g.observed_rate == pytest.approx(want)
+
+
+def test_phasor_magnitude_minute(decoded):
+    _, eu = decoded
+    coords = U.phasor_coordinates(eu)
+    rows = [r for r in coords.collect()
+            if r.ts is not None and r.magnitude is not None and math.isfinite(r.magnitude)]
+    groups = defaultdict(list)
+    for r in rows:
+        groups[(r.source_id, r.pmu_id, r.channel_pos, r.ts.replace(second=0, microsecond=0))].append(r)
+    got = {(r.source_id, r.pmu_id, r.channel_pos, r.minute): r
+           for r in A.phasor_magnitude_minute(coords).collect()}
+    assert set(got) == set(groups)
+    for k, rs in groups.items():
+        g, latest = got[k], max(rs, key=lambda r: r.config_pos)
+        assert (g.unit_type, g.name) == (latest.unit_type, latest.name)
+        mags = [r.magnitude for r in rs]
+        assert g.n == len(mags) and g.min_mag == min(mags) and g.max_mag == max(mags)
+        assert g.mean_mag == pytest.approx(sum(mags) / len(mags))
