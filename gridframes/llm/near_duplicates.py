@@ -36,6 +36,8 @@ SCALE = 1.001
 FIRST_LEVEL = 0.04
 #: The estimate discards a pair only this far under the threshold (over six standard errors).
 MARGIN = 0.25
+#: Central documents that a bucket compares with its others in each round after the first.
+CENTRES = 8
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -171,8 +173,8 @@ def similar_pairs(pairs: DataFrame, heads: DataFrame, sets: DataFrame, min_simil
     return both.where(100 * common >= percent * (F.size("items_a") + F.size("items_b") - common)).select("a", "b")
 
 
-def candidates(members: DataFrame, labels: DataFrame | None, centres: int) -> DataFrame:
-    """Pairs of each bucket's most central documents with all its others.
+def candidates(members: DataFrame, labels: DataFrame | None, first: int, last: int) -> DataFrame:
+    """Pairs of each bucket's most central documents (ranks ``first`` to ``last``) with all its others.
 
     A document that keeps most of a group's common text lies in the largest
     buckets in nearly every band; such documents link with the most others.
@@ -185,7 +187,7 @@ def candidates(members: DataFrame, labels: DataFrame | None, centres: int) -> Da
     else:
         members = members.withColumn("component", F.col("id"))
     order = Window.partitionBy("key").orderBy(F.desc("centrality"), "id")
-    chosen = (members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= centres)
+    chosen = (members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= last).where(F.col("rank") >= first)
               .select("key", F.col("id").alias("centre"), F.col("component").alias("centre_component")))
     return (members.join(chosen, "key").where("component <> centre_component")
             .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct())
@@ -203,9 +205,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     no shingles and link with nothing, as do rows without an id. Rows that
     repeat an id share its component. Other columns are ignored.
 
-    Every bucket compares all its documents with its most central one, then,
-    while that leaves several components in a bucket, with its 16 most central
-    ones, until a round finds no further link.
+    Every bucket compares all its documents with its most central one. While
+    that leaves several components in a bucket, the next ``CENTRES`` central
+    documents follow, until a round finds no further link.
     """
     spark = docs.sparkSession
     work = Workspace(spark, "near-duplicates")
@@ -229,8 +231,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         _set_rows(shingle_words), "id long, items array<long>"))
 
     links, labels = None, None
-    for centres in itertools.chain([1], itertools.repeat(16)):
-        found = work.keep(similar_pairs(candidates(members, labels, centres), heads, sets, min_similarity))
+    for last in itertools.count(1, CENTRES):
+        first = max(1, last - CENTRES + 1)
+        found = work.keep(similar_pairs(candidates(members, labels, first, last), heads, sets, min_similarity))
         if links is not None and found.isEmpty():
             break
         links = found if links is None else links.union(found)
