@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Bytes 0x00-0x20 (controls and space) removed from both ends of wire text.
-_EDGE_BLANKS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_BLANKS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def _c(value) -> Column:

@@ -26,6 +26,10 @@ PMU_FIELDS = [
 ]
 
 
+#: Bytes of a Config-2 frame without any PMU; shorter frames lack fields that are always there.
+SMALLEST_CONFIG = 24
+
+
 def _range(n: Column) -> Column:
     """[0, n) as an array; empty for n <= 0 (unlike ``sequence``)."""
     return F.transform(F.array_repeat(F.lit(0), n), lambda x, i: i)
@@ -38,7 +42,8 @@ def block_offsets(w: Column, framesize: Column) -> Column:
     inside the frame poisons the walk with -1. Null when NUM_PMU blocks of the
     minimum size (30 bytes) cannot fit, which also bounds the walk's length.
     """
-    num_pmu = B.w16(w, 18)
+    long_enough = framesize >= SMALLEST_CONFIG
+    num_pmu = F.when(long_enough, B.w16(w, 18)).otherwise(0)
 
     def step(acc, _):
         last = F.element_at(acc, -1)
@@ -48,13 +53,13 @@ def block_offsets(w: Column, framesize: Column) -> Column:
         return F.concat(acc, F.array(F.when(readable, last + size).otherwise(F.lit(-1))))
 
     walk = F.aggregate(F.array_repeat(F.lit(0), num_pmu), F.array(F.lit(20)), step)
-    return F.when(24 + 30 * num_pmu <= framesize, walk)
+    return F.when(long_enough & (24 + 30 * num_pmu <= framesize), walk)
 
 
 def config_is_valid(w: Column, framesize: Column, offsets: Column) -> Column:
     """TIME_BASE non-zero and the blocks fill the frame exactly."""
-    return (B.w24_low(w, 14) != 0) & F.coalesce(
-        F.element_at(offsets, -1) == framesize - 4, F.lit(False))
+    return F.when(framesize >= SMALLEST_CONFIG, (B.w24_low(w, 14) != 0) & F.coalesce(
+        F.element_at(offsets, -1) == framesize - 4, F.lit(False))).otherwise(False)
 
 
 def data_block_size(fmt: Column, p: Column, a: Column, d: Column) -> Column:
@@ -255,6 +260,7 @@ def config_report(configs: DataFrame) -> DataFrame:
         units = _units_start(o, p, a, d)
         phunit = F.transform(_range(p), lambda k: F.struct(
             F.when(B.w8_high(w, units + 4 * k) == 0, "V").otherwise("I").alias("type"),
+            B.w8_high(w, units + 4 * k).alias("code"),
             B.w24_low(w, units + 4 * k).alias("scale")))
         anunit = F.transform(_range(a), lambda k: F.struct(
             B.w8_high(w, units + 4 * p + 4 * k).alias("type"),

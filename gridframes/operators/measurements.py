@@ -141,7 +141,8 @@ def receiver_frequency_feed(annotated: DataFrame) -> DataFrame:
     )
 
 
-def decode_status(measurements: DataFrame) -> DataFrame:
+def decode_status(measurements: DataFrame, *keep: str) -> DataFrame:
+    """Flags and labels of STAT per reading; ``keep`` names further columns to carry along."""
     stat = F.col("stat")
     code = B.bits(stat, 14, 2)
     error_label = F.element_at(F.array(*[F.lit(x) for x in ERROR_LABELS]), code + 1)
@@ -151,7 +152,12 @@ def decode_status(measurements: DataFrame) -> DataFrame:
         labels.append(F.when(B.bit(stat, n), set_).otherwise(clear).alias(label))
     return measurements.select(
         "source_id", "pos", "pmu_pos", "stat", code.alias("error_code"), *flags,
-        error_label.alias("error_label"), *labels)
+        error_label.alias("error_label"), *labels, *keep)
+
+
+def unlocked_time(stat):
+    """Code (0 to 3) of how long the device has been without time synchronization."""
+    return B.bits(stat, 4, 2)
 
 
 def status_details(measurements: DataFrame) -> DataFrame:
@@ -159,7 +165,7 @@ def status_details(measurements: DataFrame) -> DataFrame:
     return measurements.select(
         "source_id", "pos", "pmu_pos", "stat",
         B.bits(stat, 6, 3).alias("pmu_time_quality"),
-        B.bits(stat, 4, 2).alias("unlocked_time"),
+        unlocked_time(stat).alias("unlocked_time"),
         B.bits(stat, 0, 4).alias("trigger_reason"))
 
 

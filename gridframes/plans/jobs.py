@@ -10,14 +10,13 @@ key is absent are appended, so reloading the same frames adds nothing.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridframes.operators.configs import channel_names, pmu_configs
 from gridframes.plans.analytics import utc_date
-from gridframes.plans.materialize import checkpoint_dir
+from gridframes.plans.materialize import shared_folder
 from gridframes.plans.pipeline import Decoded
 
 MEASUREMENT_KEY = ["source_id", "pos", "pmu_pos"]
@@ -25,10 +24,14 @@ CATALOG_KEY = ["source_id", "config_pos", "pmu_pos"]
 
 
 def table_folder(spark: SparkSession, name: str, source: str) -> str:
-    """A folder for a job's tables, in the session's shared checkpoint folder,
-    distinct per input location."""
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return f"{checkpoint_dir(spark).rstrip('/')}/gridframes-tables/{name}-{tag}"
+    """A folder for a job's tables, distinct per input location.
+
+    It lies in the configured shared folder itself, and the location is fully
+    qualified, so that a later session finds the same tables."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    full = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    tag = hashlib.sha1(full.encode()).hexdigest()[:12]
+    return f"{shared_folder(spark)}/gridframes-tables/{name}-{tag}"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -45,6 +48,12 @@ def write_by_day(df: DataFrame, path: str, fmt: str = "parquet") -> None:
        .partitionBy("day").format(fmt).save(path))
 
 
+def read_by_day(df: DataFrame, path: str) -> DataFrame:
+    """What ``write_by_day`` wrote of ``df``; the declared schema also covers a table without rows."""
+    schema = df.withColumn("day", utc_date(F.col("ts"))).schema
+    return df.sparkSession.read.schema(schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
@@ -81,8 +90,7 @@ def write_decoded(decoded: Decoded, folder: str) -> DataFrame:
     write_table(pmu_configs(decoded.configs), f"{folder}/pmu_configs")
     write_table(channel_names(decoded.configs), f"{folder}/channels")
     write_by_day(decoded.measurements, f"{folder}/measurements")
-    spark = decoded.frames.sparkSession
-    return spark.read.parquet(f"{folder}/measurements")
+    return read_by_day(decoded.measurements, f"{folder}/measurements")
 
 
 def frames_from_configs(configs: DataFrame) -> DataFrame:

@@ -79,9 +79,10 @@ def oscillation_modes(eu: DataFrame, window_seconds: int = 600, min_rows: int =
     its lag-1 and lag-2 autocorrelations give an AR(2) model by Yule-Walker,
     and a complex root pair r e^(±iθ) of that model is a damped oscillation:
     frequency θ / 2π Hz (seconds as the time step) and damping ratio
-    -ln r / sqrt(ln² r + θ²). Every window with enough seconds gives a row;
+    -ln r / sqrt(ln² r + θ²). Every window gives a row;
     ``mode_hz`` and ``damping_ratio`` are null when the fitted model has no
-    oscillatory (complex) root pair.
+    oscillatory (complex) root pair, has under ``min_rows`` seconds to fit or
+    no variation at all.
     """
     keys = ["source_id", "window_start"]
     per_second = second_means(eu).groupBy("source_id", "s").agg(F.avg("x").alias("x"))
@@ -103,8 +104,8 @@ def oscillation_modes(eu: DataFrame, window_seconds: int = 600, min_rows: int =
     r1, r2 = F.col("c1") / F.col("c0"), F.col("c2") / F.col("c0")
     phi1 = r1 * (1 - r2) / (1 - r1 * r1)
     phi2 = (r2 - r1 * r1) / (1 - r1 * r1)
-    model = acf.where((F.col("n") >= min_rows) & (F.col("c0") > 0)).select(
-        *keys, "n", phi1.alias("phi1"), phi2.alias("phi2"))
+    fits = (F.col("n") >= min_rows) & (F.col("c0") > 0) & (F.abs("c1") < F.col("c0"))
+    model = acf.select(*keys, "n", F.when(fits, phi1).alias("phi1"), F.when(fits, phi2).alias("phi2"))
     complex_pair = (F.col("phi1") * F.col("phi1") + 4 * F.col("phi2")) < 0
     r = F.sqrt(-F.col("phi2"))
     theta = F.acos(F.col("phi1") / (2 * r))
@@ -123,17 +124,20 @@ def frequency_anomaly_scores(eu: DataFrame, accuracy: int = 10_000) -> DataFrame
 
     score = (x - median) / (1.4826 * MAD), median and median absolute
     deviation of the PMU's per-second means in that UTC hour; two grouped
-    passes with quantile sketches. A zero MAD gives a null score.
+    passes with quantile sketches. Where more than half of the seconds equal the
+    median, the mean absolute deviation takes its place (x 1.2533); a series
+    without any deviation scores zero.
     """
     sec = second_means(eu).withColumn("second", F.timestamp_seconds("s")).withColumn(
         "hour", floor_time(F.col("second"), HOUR))
     med = sec.groupBy(*PMU, "hour").agg(
         F.percentile_approx("x", 0.5, accuracy).alias("median_hz"), F.count(F.lit(1)).alias("n"))
     dev = sec.join(med, [*PMU, "hour"]).withColumn("dev", F.abs(F.col("x") - F.col("median_hz")))
-    mad = dev.groupBy(*PMU, "hour").agg(F.percentile_approx("dev", 0.5, accuracy).alias("mad_hz"))
+    mad = dev.groupBy(*PMU, "hour").agg(F.percentile_approx("dev", 0.5, accuracy).alias("mad_hz"), F.avg("dev").alias("mean_dev"))
     scored = dev.join(mad, [*PMU, "hour"])
-    score = F.when(F.col("mad_hz") > 0,
-                   (F.col("x") - F.col("median_hz")) / (1.4826 * F.col("mad_hz")))
+    off = F.col("x") - F.col("median_hz")
+    score = (F.when(F.col("mad_hz") > 0, off / (1.4826 * F.col("mad_hz")))
+             .when(F.col("mean_dev") > 0, off / (1.2533 * F.col("mean_dev"))).otherwise(0.0))
     return scored.select(*PMU, "second", F.col("x").alias("mean_hz"), "median_hz", "mad_hz",
                          score.alias("score"))
 

@@ -288,11 +288,8 @@ def digital_state_changes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _status_with_ids(d: Decoded) -> DataFrame:
-    m = d.measurements
-    status = M.decode_status(m).join(M.status_details(m).select(
-        "source_id", "pos", "pmu_pos", "unlocked_time"), ["source_id", "pos", "pmu_pos"])
-    return status.join(m.select("source_id", "pos", "pmu_pos", "pmu_id", "ts"),
-                       ["source_id", "pos", "pmu_pos"])
+    m = d.measurements.withColumn("unlocked_time", M.unlocked_time(F.col("stat")))
+    return M.decode_status(m, "unlocked_time", "pmu_id", "ts")
 
 
 def stat_flag_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -339,7 +336,7 @@ def write_measurements(spark: SparkSession, base: str) -> DataFrame:
     m = _decoded(spark, base).measurements.select(
         "source_id", "pos", "pmu_pos", "ts", "freq", "dfreq", "phasors", "analogs", "digitals")
     J.write_by_day(m, f"{folder}/measurements")
-    return spark.read.parquet(f"{folder}/measurements")
+    return J.read_by_day(m, f"{folder}/measurements")
 
 
 # Arrival time that splits pmu_frames into an initial load and a later batch.
@@ -383,7 +380,7 @@ def measurement_upsert(spark: SparkSession, base: str) -> DataFrame:
             J.replay_rows(rejects))
         rows = decode_frames(replay).measurements.withColumn("day", A.utc_date(F.col("ts")))
         J.merge_new_keys(spark, rows, f"{folder}/measurements", J.MEASUREMENT_KEY, "day")
-    return spark.read.parquet(f"{folder}/measurements").select(
+    return J.read_by_day(first.measurements, f"{folder}/measurements").select(
         "source_id", "pos", "config_pos", "ts", "pmu_pos", "pmu_id", "stat", "freq", "dfreq",
         "phasors", "analogs", "digitals")
 
@@ -396,7 +393,7 @@ def read_captures(spark: SparkSession, base: str) -> DataFrame:
 
 def split_frames(spark: SparkSession, base: str) -> DataFrame:
     ranges = S.chunk_ranges(S.read_table(spark, base, "capture_chunks"))
-    return cut_frames(ranges.select("source_id", "pos", "data"))
+    return cut_frames(ranges.where(F.octet_length("data") > 0).select("source_id", "pos", "data"))
 
 
 def _decode_stream_frames(cut: DataFrame) -> tuple[Decoded, DataFrame]:
@@ -415,7 +412,7 @@ def chunk_capture_ingest(spark: SparkSession, base: str) -> DataFrame:
     J.write_table(decoded.rejects.unionByName(skipped.select("source_id", "pos", "reason", "frame")),
                   f"{folder}/rejects")
     J.write_by_day(decoded.measurements, f"{folder}/measurements")
-    return spark.read.parquet(f"{folder}/measurements").drop("day")
+    return J.read_by_day(decoded.measurements, f"{folder}/measurements").drop("day")
 
 
 def capture_file_inventory(spark: SparkSession, base: str) -> DataFrame:
@@ -458,7 +455,7 @@ def capture_file_ingest(spark: SparkSession, base: str) -> DataFrame:
         skipped.select("source_id", "pos", "reason", "frame")),
         f"{folder}/rejects", ["source_id", "pos"])
     J.merge_new_keys(spark, files.select("path"), seen_path, ["path"])
-    return spark.read.parquet(f"{folder}/measurements").select(
+    return J.read_by_day(decoded.measurements, f"{folder}/measurements").select(
         "source_id", "pos", "config_pos", "idcode", "ts", "pmu_pos", "pmu_id", "format", "stat",
         "freq", "dfreq", "phasors", "analogs", "digitals")
 
