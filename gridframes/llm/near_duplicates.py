@@ -14,13 +14,13 @@ threshold, then exactly on their full shingle sets.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 from math import exp, lgamma, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridframes.llm import text
@@ -36,8 +36,9 @@ SCALE = 1.001
 FIRST_LEVEL = 0.04
 #: The estimate discards a pair only this far under the threshold (over six standard errors).
 MARGIN = 0.25
-#: Central documents that a bucket compares with its others in each round after the first.
-CENTRES = 8
+#: Documents, and shingles, that one side of a tile holds on average at most.
+TILE_DOCUMENTS = 512
+TILE_SHINGLES = 400_000
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -173,26 +174,82 @@ def similar_pairs(pairs: DataFrame, heads: DataFrame, sets: DataFrame, min_simil
     return both.where(100 * common >= percent * (F.size("items_a") + F.size("items_b") - common)).select("a", "b")
 
 
-def candidates(members: DataFrame, labels: DataFrame | None, first: int, last: int) -> DataFrame:
-    """Pairs of each bucket's most central documents (ranks ``first`` to ``last``) with all its others.
+def central_pairs(members: DataFrame) -> DataFrame:
+    """Pairs of each bucket's most central document with all its others.
 
     A document that keeps most of a group's common text lies in the largest
     buckets in nearly every band; such documents link with the most others.
-    Pairs known to be in one component already are left out.
     """
-    if labels is not None:
-        members = members.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        mixed = members.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-        members = members.join(mixed.select("key"), "key", "left_semi")
-    else:
-        members = members.withColumn("component", F.col("id"))
-    order = Window.partitionBy("key").orderBy(F.desc("centrality"), "id")
-    chosen = (members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= last).where(F.col("rank") >= first)
-              .select("key", F.col("id").alias("centre"), F.col("component").alias("centre_component")))
-    return (members.join(chosen, "key").where("component <> centre_component")
+    centres = members.groupBy("key").agg(F.max_by("id", F.struct("centrality", "id")).alias("centre"))
+    return (members.join(centres, "key").where("id <> centre")
             .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct())
 
 
+def _tile_links(min_similarity: float):
+    """Links that join the components of a tile: documents of one block with those of the other.
+
+    The sketches discard pairs far below the threshold; the rest are decided on
+    the full sets. Documents that a link has joined are not compared again, so a
+    tile returns fewer links than it has documents.
+    """
+    percent = round(100 * min_similarity)
+
+    def run(tile: pa.Table) -> pa.Table:
+        tile = tile.combine_chunks()
+        ids, block, first, second = (tile.column(c).to_numpy() for c in ("id", "block", "first", "second"))
+        component = tile.column("component").to_numpy().copy()
+        registers = np.frombuffer(b"".join(tile.column("sketch").to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        n = tile.column("n").to_numpy()
+        begin = np.cumsum(n) - n
+        distinct, codes = np.unique(pc.list_flatten(tile.column("items")).to_numpy(), return_inverse=True)
+        held = np.zeros(len(distinct), bool)
+        others = np.flatnonzero(block == second[0])
+        left, right = [], []
+        for i in np.flatnonzero(block == first[0]).tolist():
+            js = others[component[others] != component[i]]
+            js = js[np.minimum(n[js], n[i]) >= min_similarity * np.maximum(n[js], n[i])]
+            js = js[np.count_nonzero(registers[js] == registers[i], axis=1) >= (min_similarity - MARGIN) * REGISTERS]
+            if not len(js):
+                continue
+            own = codes[begin[i]:begin[i] + n[i]]
+            held[own] = True
+            ends = np.cumsum(n[js])
+            at = np.arange(ends[-1]) + np.repeat(begin[js] - ends + n[js], n[js])
+            common = np.add.reduceat(held[codes[at]].astype(np.int64), ends - n[js])
+            held[own] = False
+            js = js[100 * common >= percent * (n[i] + n[js] - common)]
+            if len(js):
+                joined, one_each = np.unique(component[js], return_index=True)
+                left.append(np.full(len(joined), ids[i]))
+                right.append(ids[js[one_each]])
+                component[np.isin(component, joined)] = component[i]
+        none = np.zeros(0, np.int64)
+        return pa.table({"a": np.concatenate([none, *left]), "b": np.concatenate([none, *right])})
+    return run
+
+
+def remaining_links(members: DataFrame, heads: DataFrame, sets: DataFrame, labels: DataFrame,
+                    min_similarity: float) -> DataFrame:
+    """Links between the components that the central documents left apart.
+
+    All documents of every bucket with several components are compared. A bucket
+    is cut into blocks by a hash of the id, sized by documents and shingles, and
+    each pair of blocks is one tile for a task. Buckets of two were compared before.
+    """
+    labelled = members.join(labels, "id", "left").select("key", "id", "n", F.coalesce("component", "id").alias("component"))
+    mixed = (labelled.groupBy("key").agg(F.count("*").alias("size"), F.sum("n").alias("shingles"),
+                                         F.min("component").alias("x"), F.max("component").alias("y"))
+             .where("size > 2 and x <> y")
+             .select("key", F.ceil(F.greatest(F.col("size") / TILE_DOCUMENTS, F.col("shingles") / TILE_SHINGLES))
+                     .cast("int").alias("blocks")))
+    placed = (labelled.join(mixed, "key").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .select("key", "id", "n", "component", "block", F.least("block", "other").alias("first"),
+                      F.greatest("block", "other").alias("second")))
+    return (placed.join(heads.select("id", "sketch"), "id").join(sets, "id").groupBy("key", "first", "second")
+            .applyInArrow(_tile_links(min_similarity), "a long, b long").distinct())
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     min_similarity: float = 0.75, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Groups of documents whose shingle sets have at least this Jaccard similarity.
@@ -205,9 +262,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     no shingles and link with nothing, as do rows without an id. Rows that
     repeat an id share its component. Other columns are ignored.
 
-    Every bucket compares all its documents with its most central one. While
-    that leaves several components in a bucket, the next ``CENTRES`` central
-    documents follow, until a round finds no further link.
+    Every bucket compares all its documents with its most central one. Then all
+    pairs of a bucket that lie in different components are compared, in tiles.
     """
     spark = docs.sparkSession
     work = Workspace(spark, "near-duplicates")
@@ -221,23 +277,20 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     band = F.explode(F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)), lambda i: F.xxhash64(
         i, F.col("sketch").substr(i * (2 * BAND) + 1, F.lit(2 * BAND))))).alias("key")
-    in_band = heads.select("id", band)
+    in_band = heads.select("id", "n", band)
     shared = in_band.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     shared = work.keep(in_band.join(shared, "key"))
     centrality = shared.groupBy("id").agg(F.sum("size").alias("centrality"))
-    members = work.keep(shared.join(centrality, "id").select("key", "id", "centrality"))
+    members = work.keep(shared.join(centrality, "id").select("key", "id", "n", "centrality"))
     work.drop(shared)
     sets = work.keep(texts.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(
         _set_rows(shingle_words), "id long, items array<long>"))
 
-    links, labels = None, None
-    for last in itertools.count(1, CENTRES):
-        first = max(1, last - CENTRES + 1)
-        found = work.keep(similar_pairs(candidates(members, labels, first, last), heads, sets, min_similarity))
-        if links is not None and found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        labels = connected_components(links, work)
+    links = work.keep(similar_pairs(central_pairs(members), heads, sets, min_similarity))
+    labels = connected_components(links, work)
+    rest = work.keep(remaining_links(members, heads, sets, labels, min_similarity))
+    if not rest.isEmpty():
+        labels = connected_components(links.union(rest), work)
     work.drop(members, sets, heads)
 
     labelled = (sketched.select("id", "n", "low", "high").join(classes, ["low", "high"], "left")

@@ -83,3 +83,21 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (101, 100), (7, 7)], "a long, b long")
     got = {r.id: r.component for r in connected_components(links, Workspace(spark, "test")).collect()}
     assert got == {i: 0 for i in range(61)} | {100: 100, 101: 100}
+
+
+def test_tiles_join_what_central_documents_leave_apart(spark, texts, monkeypatch):
+    """One bucket of all documents, cut into many tiles, yields the components of all pairs."""
+    import numpy as np
+    monkeypatch.setattr(N, "TILE_DOCUMENTS", 8)
+    rows = {i: N.shingle_sets(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t.encode())]), 5)
+            for i, t in enumerate(texts) if t and t.strip()}
+    documents = spark.createDataFrame(
+        [(i, len(s), bytearray(N.sketches(s, w)[0].tobytes()), s.view(np.int64).tolist()) for i, (s, w) in rows.items()],
+        "id long, n long, sketch binary, items array<long>")
+    members = documents.selectExpr("0L AS key", "id", "n")
+    labels = spark.createDataFrame([], "id long, component long")
+    found = N.remaining_links(members, documents, documents.select("id", "items"), labels, 0.75).collect()
+    sets = {i: shingles(texts[i]) for i in rows}
+    links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    assert {(min(a, b), max(a, b)) for a, b in found} <= set(links)
+    assert components(sets, [(r.a, r.b) for r in found]) == components(sets, links)
