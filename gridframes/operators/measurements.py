@@ -204,11 +204,17 @@ def frequency_series(measurements: DataFrame, pmu_pos: int = 1) -> DataFrame:
 def record_fields(measurements: DataFrame) -> DataFrame:
     """The original receiver's per-frame record as a long key/value table.
 
-    Frame keys FRAMESIZE, IDCODE, SOC and FRACSEC (quality, fraction), then per
-    PMU n the keys n-STAT, n-PHASORS, n-FREQ, n-DFREQ, n-ANALOG, n-DIGITAL.
-    ``item`` numbers list elements from 1 and ``part`` names the member of a
-    pair; ``num`` holds numbers and ``text`` the STAT labels.
+    Frame keys FRAMESIZE, IDCODE, SOC and FRACSEC, then per PMU n the keys
+    n-STAT, n-PHASORS, n-FREQ, n-DFREQ, n-ANALOG, n-DIGITAL. ``item`` numbers
+    list elements from 1 and ``part`` names the member of a pair; ``num`` holds
+    numbers and ``text`` the STAT labels.
+
+    Numbers follow that receiver's conventions: FRACSEC is the pair of its last
+    byte and its first three bytes, and 16-bit readings are unsigned.
     """
+    def reading(value, float_bit):
+        return F.when(B.bit(F.col("format"), float_bit), value).otherwise(F.pmod(value, F.lit(65536.0)))
+
     def entry(key, item, part, num, text):
         return F.struct(key.alias("key"), item.cast("int").alias("item"),
                         part.cast("string").alias("part"), num.cast("double").alias("num"),
@@ -220,8 +226,9 @@ def record_fields(measurements: DataFrame) -> DataFrame:
         entry(F.lit("FRAMESIZE"), none, none, F.col("framesize"), none),
         entry(F.lit("IDCODE"), none, none, F.col("idcode"), none),
         entry(F.lit("SOC"), none, none, F.col("soc"), none),
-        entry(F.lit("FRACSEC"), none, F.lit("quality"), F.col("time_quality"), none),
-        entry(F.lit("FRACSEC"), none, F.lit("fraction"), F.col("fraction"), none),
+        entry(F.lit("FRACSEC"), none, F.lit("last_byte"), F.col("fraction").bitwiseAND(255), none),
+        entry(F.lit("FRACSEC"), none, F.lit("first_bytes"),
+              F.col("time_quality") * 65536 + F.shiftright("fraction", 8), none),
     )).otherwise(F.array().cast(
         "array<struct<key:string,item:int,part:string,num:double,text:string>>"))
     stat = F.col("stat")
@@ -231,14 +238,14 @@ def record_fields(measurements: DataFrame) -> DataFrame:
     stat_entries = F.transform(stat_labels, lambda t, i: entry(
         F.concat(prefix, F.lit("STAT")), i + 1, none, stat, t))
     phasor_entries = F.flatten(F.transform("phasors", lambda ph, i: F.array(
-        entry(F.concat(prefix, F.lit("PHASORS")), i + 1, F.lit("a"), ph["a"], none),
-        entry(F.concat(prefix, F.lit("PHASORS")), i + 1, F.lit("b"), ph["b"], none))))
+        entry(F.concat(prefix, F.lit("PHASORS")), i + 1, F.lit("a"), reading(ph["a"], 1), none),
+        entry(F.concat(prefix, F.lit("PHASORS")), i + 1, F.lit("b"), reading(ph["b"], 1), none))))
     lines = F.concat(
         frame_level, stat_entries, phasor_entries,
-        F.array(entry(F.concat(prefix, F.lit("FREQ")), none, none, F.col("freq"), none),
-                entry(F.concat(prefix, F.lit("DFREQ")), none, none, F.col("dfreq"), none)),
+        F.array(entry(F.concat(prefix, F.lit("FREQ")), none, none, reading(F.col("freq"), 3), none),
+                entry(F.concat(prefix, F.lit("DFREQ")), none, none, reading(F.col("dfreq"), 3), none)),
         F.transform("analogs", lambda v, i: entry(
-            F.concat(prefix, F.lit("ANALOG")), i + 1, none, v, none)),
+            F.concat(prefix, F.lit("ANALOG")), i + 1, none, reading(v, 2), none)),
         F.transform("digitals", lambda v, i: entry(
             F.concat(prefix, F.lit("DIGITAL")), i + 1, none, v, none)),
     )

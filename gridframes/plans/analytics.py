@@ -250,11 +250,16 @@ def top_rocof_readings(eu: DataFrame, k: int = 100) -> DataFrame:
 
 def fleet_frequency_second(eu: DataFrame) -> DataFrame:
     df = eu.where(finite(F.col("freq_hz")) & F.col("ts").isNotNull())
-    return df.groupBy("fnom_hz", floor_time(F.col("ts"), SECOND).alias("second")).agg(
-        F.count(F.lit(1)).alias("readings"), F.countDistinct("source_id").alias("sources"),
-        F.countDistinct("source_id", "pmu_id").alias("pmus"),
-        F.avg("freq_hz").alias("mean_hz"), F.min("freq_hz").alias("min_hz"),
-        F.max("freq_hz").alias("max_hz"))
+    # Per PMU first: distinct counts over all readings would multiply the rows.
+    per_pmu = df.groupBy("fnom_hz", floor_time(F.col("ts"), SECOND).alias("second"), "source_id", "pmu_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("freq_hz").alias("total"),
+        F.min("freq_hz").alias("low"), F.max("freq_hz").alias("high"))
+    per_source = per_pmu.groupBy("fnom_hz", "second", "source_id").agg(
+        F.sum("n").alias("n"), F.sum("total").alias("total"), F.min("low").alias("low"), F.max("high").alias("high"),
+        F.count("pmu_id").alias("pmus"))
+    return per_source.groupBy("fnom_hz", "second").agg(
+        F.sum("n").alias("readings"), F.count("source_id").alias("sources"), F.sum("pmus").alias("pmus"),
+        (F.sum("total") / F.sum("n")).alias("mean_hz"), F.min("low").alias("min_hz"), F.max("high").alias("max_hz"))
 
 
 def phasor_magnitude_minute(coords: DataFrame) -> DataFrame:

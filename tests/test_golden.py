@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridframes.operators.frames import annotate
-from gridframes.operators.measurements import decode_fixed_layout
+from gridframes.operators.measurements import decode_fixed_layout, record_fields
 from gridframes.plans.pipeline import decode_frames
 from gridframes.operators import configs as C
 from gridframes.operators import units as U
@@ -85,3 +85,16 @@ def test_g2_config_and_g3_data(spark):
 
     kinds = {r.pos: (r.frame_type, r.reason) for r in decoded.frames.collect()}
     assert kinds[506] == ("Command", None)
+
+
+def _record(measurements):
+    return {(r.key, r.item, r.part): r.num for r in record_fields(measurements).collect()}
+
+
+def test_record_keeps_the_original_value_conventions(spark):
+    floats = _record(decode_fixed_layout(annotate(_frames(spark, [("g", 0, G1)]))))
+    assert (floats["FRACSEC", None, "last_byte"], floats["FRACSEC", None, "first_bytes"]) == (32, 1953)
+    assert floats["1-PHASORS", 2, "b"] == -199.25 and floats["1-DFREQ", None, None] == -0.125
+    integers = _record(decode_frames(_frames(spark, [("g", 0, G2), ("g", 454, G3)])).measurements)
+    assert integers["1-PHASORS", 2, "a"] == 58218 and integers["1-PHASORS", 3, "b"] == 12675
+    assert integers["1-FREQ", None, None] == 2500 and integers["1-ANALOG", 3, None] == 10000
