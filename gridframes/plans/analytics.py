@@ -298,23 +298,27 @@ def aligned_snapshots(eu: DataFrame) -> DataFrame:
 
 
 def channel_readings_long(eu: DataFrame) -> DataFrame:
-    base = ["source_id", "pos", "pmu_pos", "pmu_id", "ts"]
-    ph = eu.select(*base, "ph_name", "ph_unit", F.posexplode("eu_phasors").alias("i", "p")).select(
-        *base, F.lit("phasor").alias("kind"), (F.col("i") + 1).alias("channel_pos"),
-        F.element_at("ph_name", F.col("i") + 1).alias("name"),
-        F.element_at("ph_unit", F.col("i") + 1).alias("unit_type"),
-        F.col("p.a").alias("value_a"), F.col("p.b").alias("value_b"))
-    an = eu.select(*base, "an_name", "an_unit", F.posexplode("eu_analogs").alias("i", "v")).select(
-        *base, F.lit("analog").alias("kind"), (F.col("i") + 1).alias("channel_pos"),
-        F.element_at("an_name", F.col("i") + 1).alias("name"),
-        F.element_at("an_unit", F.col("i") + 1).alias("unit_type"),
-        F.col("v").alias("value_a"), F.lit(None).cast("double").alias("value_b"))
-    dg = eu.select(*base, "dg_name", F.posexplode("digitals").alias("i", "v")).select(
-        *base, F.lit("digital").alias("kind"), (F.col("i") + 1).alias("channel_pos"),
-        F.element_at("dg_name", F.col("i") * 16 + 1).alias("name"),
-        F.lit(None).cast("string").alias("unit_type"),
-        F.col("v").cast("double").alias("value_a"), F.lit(None).cast("double").alias("value_b"))
-    return ph.unionByName(an).unionByName(dg)
+    """One row per phasor, analog and digital reading, named as configured; one pass over ``eu``."""
+    def channels(kind, values, name, unit, value_a, value_b):
+        rows = F.transform(values, lambda v, i: F.struct(
+            F.lit(kind).alias("kind"), (i + 1).alias("channel_pos"), name(i).alias("name"),
+            unit(i).cast("string").alias("unit_type"), value_a(v).cast("double").alias("value_a"),
+            value_b(v).cast("double").alias("value_b")))
+        return F.coalesce(rows, F.array())
+
+    def nothing(_):
+        return F.lit(None)
+
+    def own(value):
+        return value
+
+    readings = F.concat(
+        channels("phasor", "eu_phasors", lambda i: F.element_at("ph_name", i + 1),
+                 lambda i: F.element_at("ph_unit", i + 1), lambda v: v["a"], lambda v: v["b"]),
+        channels("analog", "eu_analogs", lambda i: F.element_at("an_name", i + 1),
+                 lambda i: F.element_at("an_unit", i + 1), own, nothing),
+        channels("digital", "digitals", lambda i: F.element_at("dg_name", i * 16 + 1), nothing, own, nothing))
+    return eu.select("source_id", "pos", "pmu_pos", "pmu_id", "ts", F.inline(readings))
 
 
 def digital_state_changes(bits: DataFrame) -> DataFrame:

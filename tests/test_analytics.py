@@ -277,3 +277,17 @@ def test_phasor_magnitude_minute(decoded):
         mags = [r.magnitude for r in rs]
         assert g.n == len(mags) and g.min_mag == min(mags) and g.max_mag == max(mags)
         assert g.mean_mag == pytest.approx(sum(mags) / len(mags))
+
+
+def test_channel_readings_long_lists_every_channel(decoded):
+    _, eu = decoded
+    want = []
+    for r in eu.collect():
+        key = (r.source_id, r.pos, r.pmu_pos)
+        want += [(*key, "phasor", i + 1, r.ph_name[i], r.ph_unit[i], repr(p.a), repr(p.b))
+                 for i, p in enumerate(r.eu_phasors)]
+        want += [(*key, "analog", i + 1, r.an_name[i], r.an_unit[i], repr(v), "None") for i, v in enumerate(r.eu_analogs)]
+        want += [(*key, "digital", i + 1, r.dg_name[16 * i], None, repr(float(v)), "None") for i, v in enumerate(r.digitals)]
+    got = [(r.source_id, r.pos, r.pmu_pos, r.kind, r.channel_pos, r.name, r.unit_type, repr(r.value_a), repr(r.value_b))
+           for r in A.channel_readings_long(eu).collect()]
+    assert want and sorted(got, key=str) == sorted(want, key=str)
