@@ -148,7 +148,8 @@ def pmu_frequency_clusters(eu: DataFrame, k: int = 4, seed: int = 11) -> DataFra
     Features per PMU, from its per-second means: mean and standard deviation
     of the deviation from nominal, its 5th and 95th percentiles, and the
     standard deviation of the second-to-second change. Features are
-    standardized; Spark ML's k-means groups the PMUs.
+    standardized; Spark ML's k-means groups the PMUs. Without readings there are
+    no rows.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -163,10 +164,12 @@ def pmu_frequency_clusters(eu: DataFrame, k: int = 4, seed: int = 11) -> DataFra
         F.count(F.lit(1)).alias("seconds"),
     ).join(step, PMU, "left").na.fill(0.0, ["step_sd", "sd_dev"])
     names = ["mean_dev", "sd_dev", "p05", "p95", "step_sd"]
+    n = feats.count()
+    if not n:
+        return feats.select(*PMU, F.lit(0).alias("cluster"), "seconds", *names)
     vec = VectorAssembler(inputCols=names, outputCol="raw").transform(feats)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True,
                             withStd=True).fit(vec).transform(vec)
-    n = feats.count()
     model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features",
                    predictionCol="cluster").fit(scaled)
     return model.transform(scaled).select(*PMU, "cluster", "seconds", *names)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gridframes.operators import units as U
 from gridframes.operators.measurements import decode_status, status_details
 from gridframes.plans import analytics as A
+from gridframes.plans import models
 from gridframes.plans.pipeline import decode_frames
 from gridframes.sources.captures import read_table
 
@@ -291,3 +292,8 @@ def test_channel_readings_long_lists_every_channel(decoded):
     got = [(r.source_id, r.pos, r.pmu_pos, r.kind, r.channel_pos, r.name, r.unit_type, repr(r.value_a), repr(r.value_b))
            for r in A.channel_readings_long(eu).collect()]
     assert want and sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_clusters_without_readings(decoded):
+    _, eu = decoded
+    assert models.pmu_frequency_clusters(eu.limit(0)).collect() == []
