@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from math import log10
+from math import inf, log10
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +27,15 @@ ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
 SHORTEST_ASSIGNED, SHORTEST_ACCESS, SHORTEST_HEX = 6, 20, 24
+#: What stands before a value: a credential's name and its sign, and an opening quote.
 CONTEXT = re.compile(
-    r"""(?ai:\b(?:pass(?:word|wd|phrase|code)|pwd|secret|token|api[_-]?key|credentials?)["']?\x20{0,3}(?:is\b|=>|:=|[:=])|\bbearer\x20)"""
-    r"""\x20{0,3}["']?([!-~]{8,})""")
+    r"""(?ai:(?:pass(?:word|wd|phrase|code)|pwd|secret|token|api[_-]?key|credentials?)["']?\x20*(?:is\b|=>|:=|[:=])|\bbearer\x20)"""
+    r"""\x20*(["']?)""")
+VALUE = re.compile(r"[!-~]{8,}")
+#: Closing quotes, of which a backslash takes the meaning.
+QUOTED = {quote: re.compile(rf"(?:[^{quote}\\]|\\.)*+(?={quote})") for quote in "\"'"}
+#: Start of a further parameter's name, up to where its credential word begins.
+BEGUN = re.compile(r"[&?;,|][A-Za-z_-]*$")
 STEMS = (b"passw", b"passp", b"passc", b"pwd", b"secret", b"token", b"apikey", b"api_key", b"api-key", b"credential", b"bearer ")
 
 #: Words tried first when guessing, the commonest first.
@@ -43,16 +49,28 @@ DATE = re.compile(r"(?:19|20)\d\d(?:[-./]?(?:0[1-9]|1[0-2])(?:[-./]?(?:0[1-9]|[1
 HARD = 10.0
 
 
-def guess_cost(value: str, words: tuple[str, ...] = WORDS) -> float:
-    """Logarithm (base 10) of the guesses of the cheapest segmentation of ``value``."""
+def guess_cost(value: str, words: tuple[str, ...] = WORDS, enough: float = inf) -> float:
+    """Logarithm (base 10) of the guesses of the cheapest segmentation of ``value``.
+
+    Costs of ``enough`` or more are not told apart: the result is then infinite,
+    and the rest of a long value is not looked at.
+    """
     lower, n = value.lower(), len(value)
-    best = [0.0] + [float("inf")] * n
+    best = [0.0] + [inf] * n
+    furthest = same = 0
 
     def reach(end: int, cost: float) -> None:
-        best[end] = min(best[end], cost)
+        nonlocal furthest
+        if cost < enough:
+            best[end] = min(best[end], cost)
+            furthest = max(furthest, end)
 
     for i in range(n):
+        if i > furthest:
+            return inf
         c, here = value[i], best[i]
+        if here == inf:
+            continue
         pool = 10 if c.isdigit() else 26 if c.isalpha() else 33
         reach(i + 1, here + log10(pool))
         for rank, word in enumerate(words, 2):
@@ -60,9 +78,12 @@ def guess_cost(value: str, words: tuple[str, ...] = WORDS) -> float:
                 reach(i + len(word), here + log10(rank) + (0.3 if value[i:i + len(word)] != word else 0))
         if date := DATE.match(value, i):
             reach(date.end(), here + (2.1 if date.end() - i == 4 else 4.6))
-        j = i + 1
-        while j < n and value[j] == c:
-            j += 1
+        if same <= i:
+            same = i + 1
+            while same < n and value[same] == c:
+                same += 1
+        # No word or date begins with more than eight equal characters, so a longer run is cut near its end only.
+        for j in range(max(i + 2, same - 8), same + 1):
             reach(j, here + log10(pool * (j - i)))
         for row in KEY_ROWS:
             for line in (row, row[::-1]):
@@ -74,19 +95,44 @@ def guess_cost(value: str, words: tuple[str, ...] = WORDS) -> float:
     return best[n]
 
 
+def context_values(content: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of the values that follow a credential's name. A value ends at its
+    closing quote, at white space, or where the next credential begins."""
+    heads = list(CONTEXT.finditer(content))
+    for head, following in zip(heads, [*heads[1:], None]):
+        limit = following.start() if following else len(content)
+        if not (found := VALUE.match(content, head.end(), limit)):
+            continue
+        value = found[0]
+        if head[1] and (inside := QUOTED[head[1]].match(value)):
+            value = inside[0]
+        elif following and found.end() == limit:
+            value = BEGUN.sub("", value)
+        value = value.rstrip("\"'.,;:)]}>")
+        yield found.start(), found.start() + len(value)
+
+
+def reaches_outside(start: int, end: int, spans: list[tuple[int, int, int]]) -> bool:
+    """Whether a part of start:end lies in none of the spans, which are in order."""
+    for a, _, b in spans:
+        if a <= start < b:
+            start = b
+    return start < end
+
+
 def find_spans(content: str) -> list[tuple[int, int, int]]:
     """(start, kind number, end) of all secrets, ordered by start and kind."""
     spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(content) if len(m[2]) >= SHORTEST_ASSIGNED]
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(content) if len(m[0]) >= SHORTEST_ACCESS]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(content) if len(m[0]) >= SHORTEST_HEX]
-    known = list(spans)
-    for m in CONTEXT.finditer(content):
-        value = m[1].rstrip("\"'.,;:)]}>")
-        start, end = m.start(1), m.start(1) + len(value)
+    spans.sort()
+    guessed = []
+    for start, end in context_values(content):
+        value = content[start:end]
         mixed = any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
-        if mixed and not any(a < end and start < b for a, _, b in known) and guess_cost(value) >= HARD:
-            spans.append((start, 3, end))
-    return sorted(spans)
+        if mixed and reaches_outside(start, end, spans) and guess_cost(value, enough=HARD) >= HARD:
+            guessed.append((start, 3, end))
+    return sorted(spans + guessed)
 
 
 def suspects(data: np.ndarray, offsets: np.ndarray) -> list[int]:
