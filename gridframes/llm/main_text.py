@@ -29,10 +29,14 @@ INPUTS = PATHS + WORDS + 3
 #: Bound on the pages that teach the network.
 SAMPLE = 400
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|button|title|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
-                 r"|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)|<[!?][^>]*>", re.S | re.I)
+#: Comments and elements of plain characters, which run to the end of the page if nothing closes them, and tags.
+TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title)(?=[\s/>])(?!\s*/>).*?(?:</\1\s*>|\Z)"
+                 r"|<(/?)([a-zA-Z][a-zA-Z0-9:_.-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)|<[!?][^>]*>", re.S | re.I)
 NAMED = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-EMPTY = {"br", "img", "meta", "link", "input", "hr", "wbr", "source", "area", "base", "col", "embed", "track", "param"}
+EMPTY = {"br", "img", "meta", "link", "input", "hr", "wbr", "source", "area", "base", "col", "embed", "track", "param",
+         "script", "style", "textarea", "title"}
+#: Elements left out with all they hold, if they are closed; those in NESTED may hold their own kind.
+SKIPPED, NESTED = {"noscript", "template", "select", "button", "svg", "iframe"}, {"template", "svg"}
 INLINE = {"a", "b", "i", "u", "s", "em", "strong", "span", "small", "sub", "sup", "code", "mark", "abbr", "cite", "q", "time",
           "font", "label", "del", "ins", "kbd", "var", "big", "tt", "img", "wbr"}
 ARTICLE = {"article", "main"}
@@ -42,14 +46,37 @@ ASIDE = {"nav", "menu", "header", "footer", "aside", "sidebar", "ad", "ads", "ad
          "sponsored", "breadcrumb", "breadcrumbs", "navigation", "popup", "modal", "dialog"}
 
 
+def skipped_elements(tags: list[re.Match]) -> dict[int, int]:
+    """For each start tag of a closed element to leave out, the place of its end tag.
+
+    A second start tag of a kind that cannot hold itself shows that the first was never closed.
+    """
+    opened: dict[str, list[int]] = {name: [] for name in SKIPPED}
+    ends = {}
+    for i, m in enumerate(tags):
+        if not m[3] or (name := m[3].lower()) not in SKIPPED:
+            continue
+        if m[2]:
+            if opened[name]:
+                ends[opened[name].pop()] = i
+        elif name != "svg" or not m[4].endswith("/"):
+            if name not in NESTED:
+                opened[name].clear()
+            opened[name].append(i)
+    return ends
+
+
 def page_blocks(html: str) -> list[tuple[str, tuple[str, ...]]]:
     """Text blocks of a page with the names on their tag path.
 
     Character references are decoded and white space is one space. Inline tags
     do not end a block; ``br`` is white space. Open paragraphs and list items end
-    where the next block begins.
+    where the next block begins. Of buttons, drawings and the like that are never
+    closed, only the tag is left out.
     """
-    out, path, parts, at = [], [], [], 0
+    out, path, parts, at, resume = [], [], [], 0, 0
+    tags = list(TAG.finditer(html))
+    skipped = skipped_elements(tags)
 
     def close() -> None:
         content = " ".join(unescape("".join(parts)).split()) if parts else ""
@@ -57,16 +84,22 @@ def page_blocks(html: str) -> list[tuple[str, tuple[str, ...]]]:
             out.append((content, tuple(name for names in path for name in names)))
         parts.clear()
 
-    for m in TAG.finditer(html):
+    for i, m in enumerate(tags):
+        if i < resume:
+            continue
         if m.start() > at:
             parts.append(html[at:m.start()])
+        if i in skipped:
+            resume = skipped[i] + 1
+            at = tags[skipped[i]].end()
+            continue
         at = m.end()
         if not m[3]:
             continue
         name = m[3].lower()
         if name == "br":
             parts.append(" ")
-        elif name in INLINE:
+        elif name in INLINE or name in SKIPPED:
             continue
         elif m[2]:
             close()
@@ -79,7 +112,7 @@ def page_blocks(html: str) -> list[tuple[str, tuple[str, ...]]]:
                 if path and path[-1][0] in ("p", "h1", "h2", "h3", "h4", "h5", "h6") or path and path[-1][0] == name in ("li", "dt", "dd", "td", "tr", "option"):
                     path.pop()
                 words = [w for a in NAMED.findall(m[4]) for w in re.split(r"[^a-z]+", a.lower()) if w] if m[4] else []
-                path.append((name, *words))
+                path.append((name, *(re.findall("[a-z]+", name) if "-" in name else ()), *words))
     parts.append(html[at:])
     close()
     return out

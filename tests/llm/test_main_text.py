@@ -38,6 +38,21 @@ def test_blocks_decode_and_join():
     assert [b[0] for b in blocks] == ["a & b c de f", "g h", "é", "last"]
 
 
+@pytest.mark.parametrize("before", [
+    "<svg class='icon' viewBox='0 0 1 1'/>", "<button class=menu>", "<button><button>Menu</button>", "<iframe src='x'/>", "<select>",
+    "<svg><svg><text>no</text></svg><text>no</text></svg>", "<svg><title/><path d='M0'/></svg>", "<svg>", "<template><template>no</template>no</template>",
+    "<button>no<script>'</button>'</script>no</button>", "<title>no</title>", "<noscript>no</noscript>"])
+def test_skipped_elements_leave_the_article(before):
+    blocks = M.page_blocks(f"<nav>{before}</nav><article><p>One.</p><button>no</button><svg/><p>Two.</p></article>")
+    assert [b[0] for b in blocks if b[0] != "Menu"] == ["One.", "Two."]
+    assert all(M.in_article(path) for content, path in blocks if content != "Menu")
+
+
+def test_custom_tags_are_no_skipped_elements():
+    blocks = M.page_blocks("<button-group><p>One.</p></button-group><select-box>Two.</select-box><title-bar>Three.</title-bar>")
+    assert [b[0] for b in blocks] == ["One.", "Two.", "Three."]
+
+
 def test_gradient_matches_differences():
     rng = np.random.default_rng(0)
     x, real = rng.standard_normal((2, 4, M.INPUTS)), np.array([[1, 1, 1, 1], [1, 1, 0, 0]], bool)
