@@ -5,13 +5,15 @@ Beyond them, values in a credential context (``pwd is ...``, ``Bearer ...``)
 are rated by the cheapest way to guess them: the value is cut into common
 words, dates, repeated characters, keyboard walks and brute-force characters
 so that the total of the guesses is smallest. Values that stay expensive count
-as secrets; placeholders such as ``password123`` do not.
+as secrets; placeholders such as ``password123`` do not. The common words are
+counted over all texts, so that ordinary words in such a context are cheap too.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
 from math import inf, log10
 
 import numpy as np
@@ -42,6 +44,11 @@ STEMS = (b"passw", b"passp", b"passc", b"pwd", b"secret", b"token", b"apikey", b
 WORDS = ("password", "admin", "welcome", "login", "user", "test", "example", "secret", "letmein", "dragon", "monkey",
          "master", "hello", "love", "sunshine", "princess", "football", "baseball", "shadow", "changeme", "default",
          "token", "your", "here", "pass", "root", "guest", "demo", "sample", "placeholder", "none", "null", "true", "false")
+#: Ranked after them: so many words of the texts at most, each found in so many texts at least.
+LEARNED_WORDS, LEAST_TEXTS = 50_000, 3
+SHORTEST_WORD, LONGEST_WORD = 3, 24
+#: Lower-cases letters and keeps digits and other alphabets as 0; all else parts words.
+WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 else 48 if 48 <= c <= 57 or c > 127 else 32 for c in range(256))
 KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "qwertzuiop", "yxcvbnm", "azertyuiop", "abcdefghijklmnopqrstuvwxyz")
 DATE = re.compile(r"(?:19|20)\d\d(?:[-./]?(?:0[1-9]|1[0-2])(?:[-./]?(?:0[1-9]|[12]\d|3[01]))?)?"
                   r"|(?:0[1-9]|[12]\d|3[01])[-./]?(?:0[1-9]|1[0-2])[-./]?(?:19|20)\d\d")
@@ -49,7 +56,18 @@ DATE = re.compile(r"(?:19|20)\d\d(?:[-./]?(?:0[1-9]|1[0-2])(?:[-./]?(?:0[1-9]|[1
 HARD = 10.0
 
 
-def guess_cost(value: str, words: tuple[str, ...] = WORDS, enough: float = inf) -> float:
+def ranked(words: Iterable[str]) -> dict[str, float]:
+    """Logarithm of the guesses for each word, the commonest first."""
+    costs: dict[str, float] = {}
+    for word in words:
+        costs.setdefault(word, log10(len(costs) + 2))
+    return costs
+
+
+COSTS = ranked(WORDS)
+
+
+def guess_cost(value: str, words: Mapping[str, float] = COSTS, enough: float = inf) -> float:
     """Logarithm (base 10) of the guesses of the cheapest segmentation of ``value``.
 
     Costs of ``enough`` or more are not told apart: the result is then infinite,
@@ -73,9 +91,9 @@ def guess_cost(value: str, words: tuple[str, ...] = WORDS, enough: float = inf)
             continue
         pool = 10 if c.isdigit() else 26 if c.isalpha() else 33
         reach(i + 1, here + log10(pool))
-        for rank, word in enumerate(words, 2):
-            if lower.startswith(word, i):
-                reach(i + len(word), here + log10(rank) + (0.3 if value[i:i + len(word)] != word else 0))
+        for j in range(i + SHORTEST_WORD, min(n, i + LONGEST_WORD) + 1):
+            if (cost := words.get(lower[i:j])) is not None:
+                reach(j, here + cost + (0.3 if value[i:j] != lower[i:j] else 0))
         if date := DATE.match(value, i):
             reach(date.end(), here + (2.1 if date.end() - i == 4 else 4.6))
         if same <= i:
@@ -120,7 +138,7 @@ def reaches_outside(start: int, end: int, spans: list[tuple[int, int, int]]) ->
     return start < end
 
 
-def find_spans(content: str) -> list[tuple[int, int, int]]:
+def find_spans(content: str, words: Mapping[str, float] = COSTS) -> list[tuple[int, int, int]]:
     """(start, kind number, end) of all secrets, ordered by start and kind."""
     spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(content) if len(m[2]) >= SHORTEST_ASSIGNED]
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(content) if len(m[0]) >= SHORTEST_ACCESS]
@@ -128,9 +146,7 @@ def find_spans(content: str) -> list[tuple[int, int, int]]:
     spans.sort()
     guessed = []
     for start, end in context_values(content):
-        value = content[start:end]
-        mixed = any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
-        if mixed and reaches_outside(start, end, spans) and guess_cost(value, enough=HARD) >= HARD:
+        if reaches_outside(start, end, spans) and guess_cost(content[start:end], words, HARD) >= HARD:
             guessed.append((start, 3, end))
     return sorted(spans + guessed)
 
@@ -152,15 +168,33 @@ def suspects(data: np.ndarray, offsets: np.ndarray) -> list[int]:
     return sorted(set(found))
 
 
-def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        column = batch.column(1)
-        found = [[] for _ in range(len(column))]
-        for row, _, data, offsets in text.blocks(column):
+        column, counts = batch.column(0), Counter()
+        for row, end, data, offsets in text.blocks(column):
+            plain, where = data.tobytes().translate(WORD_BYTES), offsets.tolist()
+            contents = [plain[a:b] for a, b in zip(where, where[1:])]
             for i in suspects(data, offsets):
-                found[row + i] = [{"kind": KINDS[k], "start": a, "end": b} for a, k, b in find_spans(column[row + i].as_py())]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, kind)], ["id", "spans"])
+                content, parts, done = column[row + i].as_py(), [], 0
+                for start, stop in context_values(content):
+                    parts.append(content[done:start])
+                    done = stop
+                contents[i] = " ".join([*parts, content[done:]]).encode().translate(WORD_BYTES)
+            for content in contents:
+                counts.update(set(content.split()))
+        kept = {w.decode(): n for w, n in counts.items() if SHORTEST_WORD <= len(w) <= LONGEST_WORD and b"0" not in w}
+        yield pa.RecordBatch.from_arrays([pa.array(kept.keys(), pa.string()), pa.array(kept.values(), pa.int64())], ["word", "n"])
+
+
+def common_words(docs: DataFrame, text_column: str = "text") -> dict[str, float]:
+    """Guesses for the words that most texts hold, after the words tried first.
+
+    Values in a credential context do not count, so that a secret in many copies
+    of a text does not become a common word.
+    """
+    counts = docs.select(text_column).mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    top = counts.where(F.col("n") >= LEAST_TEXTS).orderBy(F.desc("n"), "word").limit(LEARNED_WORDS)
+    return ranked([*WORDS, *top.select("word").toArrow()["word"].to_pylist()])
 
 
 def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -169,9 +203,21 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     Offsets count code points, end exclusive; spans are ordered by start, then
     kind in the order assign, access, hex, guess. A null text has no spans.
     """
+    words = docs.sparkSession.sparkContext.broadcast(common_words(docs, text_column))
+    listed = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column(1)
+            found = [[] for _ in range(len(column))]
+            for row, _, data, offsets in text.blocks(column):
+                for i in suspects(data, offsets):
+                    spans = find_spans(column[row + i].as_py(), words.value)
+                    found[row + i] = [{"kind": KINDS[k], "start": a, "end": b} for a, k, b in spans]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, listed)], ["id", "spans"])
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    found = rows.mapInArrow(_spans, f"id {kind}, spans array<struct<kind:string,start:int,end:int>>")
+    found = rows.mapInArrow(run, f"id {kind}, spans array<struct<kind:string,start:int,end:int>>")
     return found.select(F.col("id").alias(id_column), "spans")
 
 
@@ -179,6 +225,8 @@ def redact(docs: DataFrame, text_column: str = "text", length_column: str | None
            mark: str = "[secret]") -> DataFrame:
     """``docs`` with every secret replaced by ``mark``; ``length_column``, if given,
     is set to the new length of changed texts. Other rows and columns stay as they are."""
+    words = docs.sparkSession.sparkContext.broadcast(common_words(docs, text_column))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             place = batch.schema.get_field_index(text_column)
@@ -186,7 +234,7 @@ def redact(docs: DataFrame, text_column: str = "text", length_column: str | None
             for row, _, data, offsets in text.blocks(column):
                 for i in suspects(data, offsets):
                     content, parts, done = column[row + i].as_py(), [], 0
-                    for start, _, end in find_spans(content):
+                    for start, _, end in find_spans(content, words.value):
                         if start >= done:
                             parts += [content[done:start], mark]
                         done = max(done, end)
