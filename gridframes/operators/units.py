@@ -68,6 +68,11 @@ def with_channels(measurements: DataFrame, channels: DataFrame) -> DataFrame:
     return measurements.join(ch, ["source_id", "config_pos", "pmu_pos"], "left")
 
 
+def frequency_hz(fmt: Column, freq: Column, fnom_hz: Column) -> Column:
+    """Frequency as sent if it is a float; integers count millihertz from nominal."""
+    return F.when(B.bit(fmt, 3), freq).otherwise(fnom_hz + freq / 1000)
+
+
 def engineering_units(joined: DataFrame) -> DataFrame:
     """Integer readings scaled to volts, amperes, hertz and user units.
 
@@ -88,8 +93,7 @@ def engineering_units(joined: DataFrame) -> DataFrame:
 
     return joined.select(
         "*",
-        F.when(freq_float, F.col("freq")).otherwise(F.col("fnom_hz") + F.col("freq") / 1000)
-        .alias("freq_hz"),
+        frequency_hz(fmt, F.col("freq"), F.col("fnom_hz")).alias("freq_hz"),
         F.when(freq_float, F.col("dfreq")).otherwise(F.col("dfreq") / 100).alias("rocof"),
         F.transform("phasors", scaled_phasor).alias("eu_phasors"),
         F.transform("analogs", lambda v, i: F.when(analog_float, v).otherwise(

@@ -93,6 +93,14 @@ def read_table(spark: SparkSession, base: str, name: str, streaming: bool = Fals
     return reader.option("pathGlobFilter", f"{name}.parquet").load(base)
 
 
+def with_arrival(stream: DataFrame) -> DataFrame:
+    """Rows of a file stream with ``arrived``, text that sorts in the order in which they came:
+    by the time and name of their file, then by their place in it."""
+    at = F.format_string("%020d %s %012d", F.unix_micros("_metadata.file_modification_time"),
+                         F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    return stream.select("*", at.alias("arrived"))
+
+
 def dedup_frames(frames: DataFrame) -> DataFrame:
     """One row per (source_id, pos): re-delivered copies collapse into one.
 

@@ -1,114 +1,144 @@
 """Structured Streaming over frame rows: validate, bind and decode as frames arrive.
 
 ``FrameStreamJob`` reads ``pmu_frames`` as a stream (one-second trigger,
-checkpointed) and processes every micro-batch with ``foreachBatch``:
-
-* configurations seen so far are state: a small table of valid Config-2
-  frames, appended each batch; a data frame binds to the latest one of its
-  source and IDCODE with a smaller byte offset among those read so far, and
-  is never rebound later;
-* the batch's frames are validated and decoded with the batch pipeline
-  (the state's configuration frames join the batch);
-* outputs are merged by key into tables, so a re-run batch after a failure
-  writes nothing twice (exactly-once);
-* measurement and reject merges look only at the days / sources the batch
-  touches (partition pruning), not the whole history.
-
-Windowed monitors (frame counts, latency, fleet frequency) then read the
-measurement tables as file streams with watermarks; see ``monitors``.
+checkpointed). Every micro-batch keeps the frames it brings for the first time,
+checks them, binds each to the latest configuration behind it that arrived no
+later than the frame itself, and decodes them. A frame is judged once, when it
+arrives; its copies in later batches change nothing but delivery counts.
+
+Measurements, rejects, configurations and the keys seen are written per batch
+(``state``). Monitors get each batch's frames and keep tables of their own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
+from typing import Protocol
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridframes.operators import units as U
-from gridframes.operators.binding import event_time
-from gridframes.operators.measurements import decode_status, status_details
+from gridframes.operators.binding import bind_by_arrival
+from gridframes.operators.configs import decode_configs, pmu_configs
+from gridframes.operators.frames import annotate
 from gridframes.plans import analytics as A
-from gridframes.plans import jobs as J
-from gridframes.plans.materialize import materialize
-from gridframes.plans.pipeline import Decoded, decode_frames
-from gridframes.sources.captures import read_table
+from gridframes.plans.materialize import Workspace
+from gridframes.plans.pipeline import Decoded, config2_rows, final_reason
+from gridframes.sources.captures import read_table, with_arrival
+from gridframes.streaming.state import BatchTable
 
 TRIGGER = "1 second"
 
+#: Days after which a frame delivered again may count as new.
+REMEMBER_DAYS = 30
+
+MEASUREMENTS = (
+    "source_id string, pos long, config_pos long, framesize int, idcode int, soc long, fraction int, time_quality int, "
+    "ts timestamp, pmu_pos int, pmu_id int, format int, stat int, freq double, dfreq double, "
+    "phasors array<struct<a:double,b:double>>, analogs array<double>, digitals array<int>, day date")
+REJECTS = "source_id string, pos long, reason string, frame binary"
+CONFIGS = (
+    "source_id string, pos long, framesize int, idcode int, soc long, fraction int, time_quality int, time_base int, "
+    "num_pmu int, data_rate int, frame binary, pmus array<struct<pmu_pos:int,block_offset:int,station:string,pmu_id:int,"
+    "format:int,phnmr:int,annmr:int,dgnmr:int,fnom_word:int,fnom_hz:int,cfgcnt:int,data_size:int,data_offset:int>>, "
+    "data_frame_size int, received_at timestamp")
+SEEN = "source_id string, pos long, received_at timestamp, copies long, valid boolean, data boolean, day date"
+
+
+@dataclass
+class Step:
+    """What one micro-batch brought.
+
+    ``decoded`` holds the new frames and their measurements, ``configs`` the new valid
+    configurations, ``known_configs`` the earlier ones. ``again`` has one row per frame
+    delivered before: its copies and arrival now and, prefixed ``old_``, until now.
+    """
 
-class FrameStreamJob:
-    """Validate and decode a stream of frame rows into keyed tables under ``folder``.
+    batch_id: int
+    decoded: Decoded
+    known_configs: DataFrame
+    configs: DataFrame
+    again: DataFrame
+    measured: BatchTable
 
-    Tables: measurements (by day), rejects, configs (state), valid_data
-    (source_id, pos, ts, received_at of valid data frames, by day), alarms,
-    config_updates, arrivals (one row per input row with its batch's view
-    of the frame, for health counts).
-    """
+    @cached_property
+    def readings(self) -> DataFrame:
+        """Measurements with ``freq_hz`` and ``fnom_hz``."""
+        pmus = pmu_configs(self.known_configs.unionByName(self.configs)).select(
+            "source_id", "config_pos", "pmu_pos", "fnom_hz")
+        return self.decoded.measurements.join(pmus, ["source_id", "config_pos", "pmu_pos"]).withColumn(
+            "freq_hz", U.frequency_hz(F.col("format"), F.col("freq"), F.col("fnom_hz")))
 
-    def __init__(self, folder: str, band_hz: float = 0.1):
-        self.folder = folder
-        self.band_hz = band_hz
 
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}"
+class Monitor(Protocol):
+    """Keeps a table of its own up to date with the stream."""
+
+    def update(self, step: Step) -> None: ...
+
+
+class FrameStreamJob:
+    """Validate and decode a stream of frame rows into tables under ``folder``."""
+
+    def __init__(self, spark: SparkSession, folder: str, monitors: Sequence[Monitor] = ()):
+        self.folder, self.monitors = folder, monitors
+        self.measurements = BatchTable(spark, f"{folder}/measurements", MEASUREMENTS)
+        self.rejects = BatchTable(spark, f"{folder}/rejects", REJECTS)
+        self.configs = BatchTable(spark, f"{folder}/configs", CONFIGS)
+        self.seen = BatchTable(spark, f"{folder}/seen", SEEN)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select("source_id", "pos", "frame", "received_at")
-        raw = rows
-        if J.exists(spark, self.path("configs")):
-            raw = raw.unionByName(J.frames_from_configs(spark.read.parquet(self.path("configs"))))
-        decoded = decode_frames(raw)
-        keys = rows.select("source_id", "pos").distinct()
-        frames = materialize(decoded.frames.join(keys, ["source_id", "pos"], "left_semi"))
-        decoded = Decoded(frames=frames, configs=decoded.configs)
-        measurements = materialize(decoded.measurements)
-        m_day = measurements.withColumn("day", A.utc_date(F.col("ts")))
-        J.merge_new_keys(spark, m_day, self.path("measurements"), J.MEASUREMENT_KEY, "day")
-
-        J.merge_new_keys(spark, frames.where(F.col("reason").isNotNull()).select(
-            "source_id", "pos", "reason", "frame"), self.path("rejects"), ["source_id", "pos"])
-
-        valid = frames.where((F.col("frame_type") == "Data") & F.col("reason").isNull()).select(
-            "source_id", "pos", "received_at",
-            event_time(F.col("soc"), F.col("fraction"), F.col("cfg.time_base")).alias("ts"))
-        J.merge_new_keys(spark, valid.withColumn("day", A.utc_date(F.col("ts"))),
-                         self.path("valid_data"), ["source_id", "pos"], "day")
-
-        eu = U.engineering_units(U.with_channels(measurements, U.channel_table(decoded.configs)))
-        alarms = eu.where(A.finite(F.col("freq_hz"))).select(
-            "source_id", "pos", "pmu_pos", "pmu_id", "ts", "freq_hz",
-            (F.col("freq_hz") - F.col("fnom_hz")).alias("deviation")).where(
-            F.abs("deviation") > self.band_hz)
-        J.merge_new_keys(spark, alarms, self.path("alarms"), J.MEASUREMENT_KEY)
-        readings = eu.select("source_id", "pos", "pmu_pos", "pmu_id", "ts", "freq_hz", "fnom_hz")
-        J.merge_new_keys(spark, readings.withColumn("day", A.utc_date(F.col("ts"))),
-                         self.path("eu_readings"), J.MEASUREMENT_KEY, "day")
-
-        status = decode_status(measurements).join(status_details(measurements).select(
-            "source_id", "pos", "pmu_pos", "unlocked_time"), J.MEASUREMENT_KEY).join(
-            measurements.select("source_id", "pos", "pmu_pos", "pmu_id", "ts"), J.MEASUREMENT_KEY)
-        J.merge_new_keys(spark, status.select(
-            "source_id", "pmu_id", "pos", "pmu_pos", "ts", "sync_lost", "unlocked_time"),
-            self.path("sync_status"), J.MEASUREMENT_KEY)
-
-        new_cfg = decoded.configs.select(
-            "source_id", "pos", "frame", "idcode", "num_pmu", "data_rate", "time_base")
-        J.merge_new_keys(spark, new_cfg, self.path("configs"), ["source_id", "pos"])
-
-        arrivals = rows.join(frames.select("source_id", "pos", "frame_type", "reason"),
-                             ["source_id", "pos"], "left").withColumn("batch_id", F.lit(batch_id))
-        J.merge_new_keys(spark, arrivals.groupBy("source_id", "pos", "batch_id").agg(
-            F.count(F.lit(1)).alias("rows"), F.min("received_at").alias("received_at"),
-            F.first("frame_type").alias("frame_type"), F.first("reason").alias("reason")),
-            self.path("arrivals"), ["source_id", "pos", "batch_id"])
+        work = Workspace(batch.sparkSession, "frame-stream")
+        arrivals = work.keep(batch.groupBy("source_id", "pos").agg(
+            F.min("frame").alias("frame"), F.min("received_at").alias("received_at"),
+            F.count(F.lit(1)).alias("copies"), F.min("arrived").alias("arrived")))
+        # Only days from which copies may still come are read.
+        first_day = F.lit(arrivals.agg(F.min(A.utc_date(F.col("received_at")))).first()[0])
+        recent = F.col("day").isNull() | first_day.isNull() | (F.col("day") >= F.date_sub(first_day, REMEMBER_DAYS))
+        known = work.keep(self.seen.read(before=batch_id).where(recent)
+                          .join(arrivals.select("source_id", "pos"), ["source_id", "pos"], "left_semi")
+                          .groupBy("source_id", "pos").agg(
+            F.min("received_at").alias("old_received_at"), F.sum("copies").alias("old_copies"),
+            F.max("valid").alias("valid"), F.max("data").alias("data")))
+        new = arrivals.join(known, ["source_id", "pos"], "left_anti")
+        again = arrivals.join(known, ["source_id", "pos"])
+
+        configs = decode_configs(annotate(config2_rows(new))).join(
+            new.select("source_id", "pos", "received_at", "arrived"), ["source_id", "pos"])
+        arrived_configs = work.keep(configs)
+        earlier = self.configs.read(before=batch_id).drop("batch_id")
+        frames = annotate(new)
+        checked = (F.col("frame_type") == "Data") & F.col("reason").isNull()
+        frames = work.keep(final_reason(bind_by_arrival(frames, earlier, arrived_configs, checked)))
+        configs = arrived_configs.drop("arrived")
+        decoded = Decoded(frames=frames, configs=configs)
+
+        self.measurements.write(decoded.measurements.withColumn("day", A.utc_date(F.col("ts"))), batch_id, "day")
+        self.rejects.write(decoded.rejects, batch_id)
+        self.configs.write(configs, batch_id)
+        step = Step(batch_id, decoded, earlier, configs, again, self.measurements)
+        for monitor in self.monitors:
+            monitor.update(step)
+        valid = F.col("reason").isNull()
+        seen = frames.select("source_id", "pos", "received_at", "copies", valid.alias("valid"),
+                             (valid & (F.col("frame_type") == "Data")).alias("data"))
+        seen = seen.unionByName(again.select("source_id", "pos", "received_at", "copies", "valid", "data"))
+        self.seen.write(seen.withColumn("day", A.utc_date(F.col("received_at"))), batch_id, "day")
+        work.drop(arrivals, known, arrived_configs, frames)
 
     def run(self, spark: SparkSession, base: str, max_files_per_trigger: int = 1) -> None:
-        stream = read_table(spark, base, "pmu_frames", streaming=True,
-                            max_files_per_trigger=max_files_per_trigger)
-        query = (stream.writeStream.foreachBatch(self.process)
-                 .option("checkpointLocation", self.path("checkpoint"))
-                 .trigger(processingTime=TRIGGER).start())
-        try:
-            query.processAllAvailable()
-        finally:
-            query.stop()
+        stream = with_arrival(read_table(spark, base, "pmu_frames", streaming=True,
+                                         max_files_per_trigger=max_files_per_trigger))
+        run_to_end(stream, self.process, f"{self.folder}/checkpoint")
+
+
+def run_to_end(stream: DataFrame, process, checkpoint: str) -> None:
+    """Run ``process`` on the micro-batches of all input that is there, then stop."""
+    query = (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+             .trigger(processingTime=TRIGGER).start())
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
