@@ -182,13 +182,16 @@ def identify(docs: DataFrame, model: Model, id_column: str = "doc_id", text_colu
 def keep_identified(docs: DataFrame, model: Model, text_column: str = "text", languages: list[str] | None = None,
                     min_score: float = 0.0) -> DataFrame:
     """The rows of ``docs``, unchanged, whose text is in one of the languages (all learned
-    ones unless given) with at least this score. Texts without letters are rejected."""
-    wanted = set(languages if languages is not None else model.languages) - {UNKNOWN}
+    ones unless given) with at least this score. Texts without letters are rejected.
+    A model that learned no language tells none apart, and then all other texts stay."""
+    if languages is None and model.languages == [UNKNOWN]:
+        languages, min_score = [UNKNOWN], 0.0
+    wanted = set(languages if languages is not None else model.languages)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, names, score in _identified(model, batch.column(text_column)):
-                keep = [name in wanted and s >= min_score for name, s in zip(names, score)]
+                keep = [name in wanted and s >= min_score and s > 0 for name, s in zip(names, score)]
                 yield batch.slice(row, end - row).filter(pa.array(keep, pa.bool_()))
     return docs.mapInArrow(run, docs.schema)
 

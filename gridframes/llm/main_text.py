@@ -30,8 +30,9 @@ INPUTS = PATHS + WORDS + 3
 SAMPLE = 400
 
 #: Comments and elements of plain characters, which run to the end of the page if nothing closes them, and tags.
+#: A quote opens a value only behind the sign of equality; elsewhere it is a stray character.
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title)(?=[\s/>])(?!\s*/>).*?(?:</\1\s*>|\Z)"
-                 r"|<(/?)([a-zA-Z][a-zA-Z0-9:_.-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)|<[!?][^>]*>", re.S | re.I)
+                 r"|<(/?)([a-zA-Z][a-zA-Z0-9:_.-]*)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')|=)*+)(?:>|\Z)|<[!?][^>]*>", re.S | re.I)
 NAMED = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 EMPTY = {"br", "img", "meta", "link", "input", "hr", "wbr", "source", "area", "base", "col", "embed", "track", "param",
          "script", "style", "textarea", "title"}
@@ -152,8 +153,9 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def forward(p: dict[str, np.ndarray], x: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
-    """Probability per block (pages x blocks), all states, and the trail for the gradient."""
+def forward(p: dict[str, np.ndarray], x: np.ndarray, real: np.ndarray,
+            learning: bool = False) -> tuple[np.ndarray, np.ndarray, list]:
+    """Probability per block (pages x blocks), all states, and for learning the trail of the gradient."""
     n, steps, _ = x.shape
     states, trail = np.zeros((n, steps, 2 * STATES), np.float32), []
     for way in (0, 1):
@@ -166,7 +168,8 @@ def forward(p: dict[str, np.ndarray], x: np.ndarray, real: np.ndarray) -> tuple[
             on = real[:, t, None]
             cell = np.where(on, keep * c + take * new, c)
             bent = np.tanh(cell)
-            trail.append((way, t, h, c, take, keep, show, new, bent))
+            if learning:
+                trail.append((way, t, h, c, take, keep, show, new, bent))
             h, c = np.where(on, show * bent, h), cell
             states[:, t, way * STATES:(way + 1) * STATES] = h
     return sigmoid(states @ p["out"] + p["level"]), states, trail
@@ -174,7 +177,7 @@ def forward(p: dict[str, np.ndarray], x: np.ndarray, real: np.ndarray) -> tuple[
 
 def gradient(p: dict[str, np.ndarray], x: np.ndarray, real: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
     """Gradient of the mean cross-entropy over all real blocks."""
-    found, states, trail = forward(p, x, real)
+    found, states, trail = forward(p, x, real, learning=True)
     error = np.where(real, found - y, 0) / real.sum()
     g = {k: np.zeros_like(v) for k, v in p.items()}
     g["out"], g["level"] = np.einsum("nt,nts->s", error, states), np.array([error.sum()])

@@ -250,6 +250,37 @@ def remaining_links(members: DataFrame, heads: DataFrame, sets: DataFrame, label
             .applyInArrow(_tile_links(min_similarity), "a long, b long").distinct())
 
 
+def repeats(docs: DataFrame, id_column: str) -> bool:
+    """Whether several rows share an id."""
+    return not docs.groupBy(id_column).count().where("count > 1").isEmpty()
+
+
+def groups_of_rows(docs: DataFrame, id_column: str, text_column: str, **settings) -> DataFrame:
+    """Groups of a table in which rows share ids: each distinct row (id, text) stands for itself.
+
+    Returns ``row`` (a hash of both), ``id``, ``n_shingles``, ``group`` (one row of each
+    group) and ``component_id`` (the smallest id of the group).
+    """
+    work = Workspace(docs.sparkSession, "repeated-ids")
+    rows = docs.select(F.xxhash64(id_column, text_column).alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    rows = work.keep(rows.dropDuplicates(["row"]))
+    groups = work.keep(near_duplicates(rows.select("row", "text"), "row", "text", **settings)
+                       .join(rows.select("row", "id"), "row")
+                       .select("row", "id", "n_shingles", F.col("component_id").alias("group")))
+    work.drop(rows)
+    return groups.join(groups.groupBy("group").agg(F.min("id").alias("component_id")), "group")
+
+
+def one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` with one row of every group of near-duplicates; rows equal in id and text count as copies."""
+    if repeats(docs, id_column):
+        row = F.xxhash64(id_column, text_column)
+        kept = groups_of_rows(docs, id_column, text_column).where("row = group").select(F.col("row").alias("_row"))
+        return docs.withColumn("_row", row).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    repeated = near_duplicates(docs, id_column, text_column).where("not kept").select(id_column)
+    return docs.join(repeated, id_column, "left_anti").select(*docs.columns)
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     min_similarity: float = 0.75, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Groups of documents whose shingle sets have at least this Jaccard similarity.
@@ -260,11 +291,18 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     and ``kept`` (the row is that smallest id). Documents with equal sets count
     as linked and are compared with others once. Null and wordless texts have
     no shingles and link with nothing, as do rows without an id. Rows that
-    repeat an id share its component. Other columns are ignored.
+    repeat an id are each judged by their own text (``groups_of_rows``), and
+    the smallest id of their group is their component. Other columns are ignored.
 
     Every bucket compares all its documents with its most central one. Then all
     pairs of a bucket that lie in different components are compared, in tiles.
     """
+    if repeats(docs, id_column):
+        groups = groups_of_rows(docs, id_column, text_column, min_similarity=min_similarity, shingle_words=shingle_words)
+        rows = docs.select(F.xxhash64(id_column, text_column).alias("row"))
+        component = F.when(F.col("id").isNotNull(), F.col("component_id"))
+        return rows.join(groups, "row").select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"),
+                                               F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
     spark = docs.sparkSession
     work = Workspace(spark, "near-duplicates")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))

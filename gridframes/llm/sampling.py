@@ -11,6 +11,10 @@ def held_out(id_column: str, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col(id_column).cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
+#: Places that the hash of an id can fall on; fine enough for a small sample of a very large table.
+PLACES = 10 ** 15
+
+
 def sample_per_label(rows: DataFrame, label: str, per_label: int, id_column: str) -> DataFrame:
     """About ``per_label`` rows of each label, or all where there are fewer.
 
@@ -18,8 +22,9 @@ def sample_per_label(rows: DataFrame, label: str, per_label: int, id_column: str
     """
     rows = rows.where(F.col(label).isNotNull() & F.col(id_column).isNotNull())
     counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
+    place = (F.pmod(F.xxhash64(F.lit("sample"), id_column), F.lit(10 ** 6)) * 10 ** 9
+             + F.pmod(F.xxhash64(F.lit("finer"), id_column), F.lit(10 ** 9)))
     chosen = F.lit(False)
     for value, count in counts.items():
-        share = int(min(1.0, per_label / count) * 1_000_000)
-        chosen = chosen | ((F.col(label) == value) & (F.pmod(F.xxhash64(F.lit("sample"), id_column), F.lit(1_000_000)) < share))
+        chosen = chosen | ((F.col(label) == value) & (place < min(PLACES, PLACES * per_label // count)))
     return rows.where(chosen)

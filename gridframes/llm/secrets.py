@@ -33,9 +33,10 @@ SHORTEST_ASSIGNED, SHORTEST_ACCESS, SHORTEST_HEX = 6, 20, 24
 CONTEXT = re.compile(
     r"""(?ai:(?:pass(?:word|wd|phrase|code)|pwd|secret|token|api[_-]?key|credentials?)["']?\x20*(?:is\b|=>|:=|[:=])|\bbearer\x20)"""
     r"""\x20*(["']?)""")
-VALUE = re.compile(r"[!-~]{8,}")
-#: Closing quotes, of which a backslash takes the meaning.
-QUOTED = {quote: re.compile(rf"(?:[^{quote}\\]|\\.)*+(?={quote})") for quote in "\"'"}
+SHORTEST_VALUE = 8
+VALUE = re.compile(r"\S{8,}")
+#: Up to the closing quote on the same line; a backslash takes a quote's meaning.
+QUOTED = {quote: re.compile(rf"(?:[^{quote}\\\n]|\\.)*+(?={quote})") for quote in "\"'"}
 #: Start of a further parameter's name, up to where its credential word begins.
 BEGUN = re.compile(r"[&?;,|][A-Za-z_-]*$")
 STEMS = (b"passw", b"passp", b"passc", b"pwd", b"secret", b"token", b"apikey", b"api_key", b"api-key", b"credential", b"bearer ")
@@ -47,8 +48,8 @@ WORDS = ("password", "admin", "welcome", "login", "user", "test", "example", "se
 #: Ranked after them: so many words of the texts at most, each found in so many texts at least.
 LEARNED_WORDS, LEAST_TEXTS = 50_000, 3
 SHORTEST_WORD, LONGEST_WORD = 3, 24
-#: Lower-cases letters and keeps digits and other alphabets as 0; all else parts words.
-WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 else 48 if 48 <= c <= 57 or c > 127 else 32 for c in range(256))
+#: Lower-cases A-Z, keeps letters outside ASCII, and digits as 0; all else parts words.
+WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 48 if 48 <= c <= 57 else 32 for c in range(256))
 KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "qwertzuiop", "yxcvbnm", "azertyuiop", "abcdefghijklmnopqrstuvwxyz")
 DATE = re.compile(r"(?:19|20)\d\d(?:[-./]?(?:0[1-9]|1[0-2])(?:[-./]?(?:0[1-9]|[12]\d|3[01]))?)?"
                   r"|(?:0[1-9]|[12]\d|3[01])[-./]?(?:0[1-9]|1[0-2])[-./]?(?:19|20)\d\d")
@@ -114,17 +115,19 @@ def guess_cost(value: str, words: Mapping[str, float] = COSTS, enough: float = i
 
 
 def context_values(content: str) -> Iterator[tuple[int, int]]:
-    """(start, end) of the values that follow a credential's name. A value ends at its
-    closing quote, at white space, or where the next credential begins."""
+    """(start, end) of the values that follow a credential's name. A quoted value ends at
+    its closing quote; others end at white space or where the next credential begins."""
     heads = list(CONTEXT.finditer(content))
     for head, following in zip(heads, [*heads[1:], None]):
         limit = following.start() if following else len(content)
+        if head[1] and (inside := QUOTED[head[1]].match(content, head.end(), limit)):
+            if len(inside[0]) >= SHORTEST_VALUE:
+                yield inside.span()
+            continue
         if not (found := VALUE.match(content, head.end(), limit)):
             continue
         value = found[0]
-        if head[1] and (inside := QUOTED[head[1]].match(value)):
-            value = inside[0]
-        elif following and found.end() == limit:
+        if following and found.end() == limit:
             value = BEGUN.sub("", value)
         value = value.rstrip("\"'.,;:)]}>")
         yield found.start(), found.start() + len(value)
@@ -182,7 +185,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 contents[i] = " ".join([*parts, content[done:]]).encode().translate(WORD_BYTES)
             for content in contents:
                 counts.update(set(content.split()))
-        kept = {w.decode(): n for w, n in counts.items() if SHORTEST_WORD <= len(w) <= LONGEST_WORD and b"0" not in w}
+        kept = {w.decode(): n for w, n in counts.items() if SHORTEST_WORD <= len(w) <= 4 * LONGEST_WORD and b"0" not in w}
         yield pa.RecordBatch.from_arrays([pa.array(kept.keys(), pa.string()), pa.array(kept.values(), pa.int64())], ["word", "n"])
 
 

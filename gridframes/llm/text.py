@@ -14,6 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 18
+#: Short texts make many rows; what is computed per row stays small with so many.
+BLOCK_ROWS = 1 << 10
 HASH_BYTES = 15000
 GOLDEN = 0x9E3779B97F4A7C15
 BASE = 0xD6E8FEB86659FD93
@@ -53,7 +55,7 @@ NON_SPACE = byte_class([(0x20, 0x20), (0x09, 0x0D)], inside=False)
 
 
 def blocks(column: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cut a string column into runs of rows of about ``max_bytes`` (at least one row each).
+    """Cut a string column into runs of rows of about ``max_bytes`` (one to ``BLOCK_ROWS`` rows each).
 
     Yields (first row, end row, bytes, offsets into them); a null counts as empty.
     """
@@ -68,7 +70,7 @@ def blocks(column: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int
     row = 0
     while row < len(column):
         end = int(np.searchsorted(offsets, offsets[row] + max_bytes, "right")) - 1
-        end = min(max(end, row + 1), len(column))
+        end = min(max(end, row + 1), row + BLOCK_ROWS, len(column))
         yield row, end, raw[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
         row = end
 
