@@ -15,14 +15,13 @@ from gridframes.plans.materialize import Workspace
 
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents in a language that the labelled documents teach; texts without letters go."""
+    """Documents with a language: only texts without a letter go, whatever language the model finds."""
     return language.keep_identified(docs, language.learn(docs, "doc_id", "text", "lang"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """One document of every group of near-duplicates."""
-    repeated = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    return near_duplicates.one_of_each(docs)
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
