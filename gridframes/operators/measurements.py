@@ -201,6 +201,24 @@ def frequency_series(measurements: DataFrame, pmu_pos: int = 1) -> DataFrame:
     return measurements.where(F.col("pmu_pos") == pmu_pos).select("source_id", "pos", "ts", "freq")
 
 
+def fracsec_high() -> Column:
+    """The first three bytes of FRACSEC: its signed 32-bit word without the last byte."""
+    high = F.col("time_quality") * 65536 + F.shiftright("fraction", 8)
+    return F.when(F.col("time_quality") >= 128, high - (1 << 24)).otherwise(high)
+
+
+def reading(value: Column, float_bit: int) -> Column:
+    """A reading as the original receiver gives it: floats as sent, 16-bit numbers unsigned."""
+    return F.when(B.bit(F.col("format"), float_bit), value).otherwise(F.pmod(value, F.lit(65536.0)))
+
+
+def stat_labels() -> Column:
+    """The six status texts of STAT, in the original receiver's order."""
+    stat = F.col("stat")
+    return F.array(F.element_at(F.array(*[F.lit(x) for x in ERROR_LABELS]), B.bits(stat, 14, 2) + 1),
+                   *[F.when(B.bit(stat, n), s).otherwise(c) for _, n, _, c, s in STAT_FLAGS])
+
+
 def record_fields(measurements: DataFrame) -> DataFrame:
     """The original receiver's per-frame record as a long key/value table.
 
@@ -210,11 +228,8 @@ def record_fields(measurements: DataFrame) -> DataFrame:
     numbers and ``text`` the STAT labels.
 
     Numbers follow that receiver's conventions: FRACSEC is the pair of its last
-    byte and its first three bytes, and 16-bit readings are unsigned.
+    byte and its first three bytes as a signed number, and 16-bit readings are unsigned.
     """
-    def reading(value, float_bit):
-        return F.when(B.bit(F.col("format"), float_bit), value).otherwise(F.pmod(value, F.lit(65536.0)))
-
     def entry(key, item, part, num, text):
         return F.struct(key.alias("key"), item.cast("int").alias("item"),
                         part.cast("string").alias("part"), num.cast("double").alias("num"),
@@ -227,15 +242,11 @@ def record_fields(measurements: DataFrame) -> DataFrame:
         entry(F.lit("IDCODE"), none, none, F.col("idcode"), none),
         entry(F.lit("SOC"), none, none, F.col("soc"), none),
         entry(F.lit("FRACSEC"), none, F.lit("last_byte"), F.col("fraction").bitwiseAND(255), none),
-        entry(F.lit("FRACSEC"), none, F.lit("first_bytes"),
-              F.col("time_quality") * 65536 + F.shiftright("fraction", 8), none),
+        entry(F.lit("FRACSEC"), none, F.lit("first_bytes"), fracsec_high(), none),
     )).otherwise(F.array().cast(
         "array<struct<key:string,item:int,part:string,num:double,text:string>>"))
     stat = F.col("stat")
-    stat_labels = F.array(
-        F.element_at(F.array(*[F.lit(x) for x in ERROR_LABELS]), B.bits(stat, 14, 2) + 1),
-        *[F.when(B.bit(stat, n), s).otherwise(c) for _, n, _, c, s in STAT_FLAGS])
-    stat_entries = F.transform(stat_labels, lambda t, i: entry(
+    stat_entries = F.transform(stat_labels(), lambda t, i: entry(
         F.concat(prefix, F.lit("STAT")), i + 1, none, stat, t))
     phasor_entries = F.flatten(F.transform("phasors", lambda ph, i: F.array(
         entry(F.concat(prefix, F.lit("PHASORS")), i + 1, F.lit("a"), reading(ph["a"], 1), none),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridframes.plans.materialize import materialize
 from gridframes.plans.sequences import runs, time_bucket, with_previous
 
 MINUTE, SECOND, HOUR, DAY = 60_000_000, 1_000_000, 3_600_000_000, 86_400_000_000
@@ -221,10 +222,12 @@ def frequency_minute_stats(eu: DataFrame) -> DataFrame:
         F.max("freq_hz").alias("max_hz"), F.avg("freq_hz").alias("mean_hz"))
 
 
-def frequency_excursions(eu: DataFrame, band: float = 0.1) -> DataFrame:
+def excursion_episodes(eu: DataFrame, band: float = 0.1) -> DataFrame:
+    """Runs of readings outside the band, each with the nominal frequency of its first reading."""
     df = eu.where(finite(F.col("freq_hz")) & F.col("ts").isNotNull()).select(
-        "source_id", "pmu_id", "pos", "ts", (F.col("freq_hz") - F.col("fnom_hz")).alias("deviation"))
-    df = df.withColumn("outside", F.abs("deviation") > band)
+        "source_id", "pmu_id", "pos", "ts", "fnom_hz", (F.col("freq_hz") - F.col("fnom_hz")).alias("deviation"))
+    # The run detection reads the series several times: decode it once.
+    df = materialize(df.withColumn("outside", F.abs("deviation") > band))
     labelled = runs(df, ["source_id", "pmu_id"], ["ts", "pos"], "outside", time_bucket(F.col("ts")))
     episodes = labelled.where(F.col("run_id").isNotNull())
     return episodes.groupBy("source_id", "pmu_id", "run_id").agg(
@@ -232,9 +235,14 @@ def frequency_excursions(eu: DataFrame, band: float = 0.1) -> DataFrame:
         F.count(F.lit(1)).alias("readings"),
         F.min_by("deviation", F.struct(-F.abs("deviation"), F.col("ts"), F.col("pos")))
         .alias("worst_deviation"),
+        F.min_by("fnom_hz", F.struct("ts", "pos")).alias("fnom_hz"),
     ).drop("run_id")
 
 
+def frequency_excursions(eu: DataFrame, band: float = 0.1) -> DataFrame:
+    return excursion_episodes(eu, band).drop("fnom_hz")
+
+
 def rocof_events(eu: DataFrame, limit: float = 0.25) -> DataFrame:
     return eu.where(finite(F.col("rocof")) & (F.abs("rocof") > limit)).select(
         "source_id", "pos", "pmu_pos", "pmu_id", "ts", "rocof", "freq_hz")

@@ -54,8 +54,8 @@ def read_by_day(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(schema).parquet(path)
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+def write_table(df: DataFrame, path: str, *partition_by: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
 
 
 def merge_new_keys(spark: SparkSession, rows: DataFrame, path: str, key: list[str],
@@ -67,7 +67,8 @@ def merge_new_keys(spark: SparkSession, rows: DataFrame, path: str, key: list[st
     """
     rows = rows.dropDuplicates(key)
     if exists(spark, path):
-        present = spark.read.parquet(path)
+        # The declared schema also reads a table to which no row has been written yet.
+        present = spark.read.schema(rows.schema).parquet(path)
         if partition_by:
             values = [r[0] for r in rows.select(partition_by).distinct().collect()]
             known = [v for v in values if v is not None]
@@ -100,7 +101,7 @@ def frames_from_configs(configs: DataFrame) -> DataFrame:
 
 
 def replay_rows(rejects: DataFrame) -> DataFrame:
-    """Data frames quarantined for want of a configuration, as raw rows."""
-    return rejects.where(F.col("reason") == "no_config").select(
+    """Data frames that had no configuration, or none that fits, as raw rows."""
+    return rejects.where(F.col("reason").isin("no_config", "layout_mismatch")).select(
         "source_id", "pos", "frame", F.lit(None).cast("timestamp").alias("received_at"))
 

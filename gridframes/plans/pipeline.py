@@ -113,14 +113,16 @@ def decode_frames(raw: DataFrame, deduplicate: bool = True) -> Decoded:
     """
     configs = materialize(valid_configs(raw) if deduplicate
                           else decode_configs(annotate(config2_rows(raw))))
-    tail, spans = prepare_binding(configs)
-    if deduplicate:
-        frames = dedup_frames(raw)
-    else:
-        frames = raw.withColumn("copies", F.lit(1).cast("long"))
-        if "received_at" not in raw.columns:
-            frames = frames.withColumn("received_at", F.lit(None).cast("timestamp"))
+    return bind_frames(dedup_frames(raw) if deduplicate else raw, configs)
+
+
+def bind_frames(frames: DataFrame, configs: DataFrame) -> Decoded:
+    """Check frames that are unique per (source_id, pos) and bind them to ``configs``."""
+    if "copies" not in frames.columns:
+        frames = frames.withColumn("copies", F.lit(1).cast("long"))
+    if "received_at" not in frames.columns:
+        frames = frames.withColumn("received_at", F.lit(None).cast("timestamp"))
     frames = annotate(frames)
     data_checked = (F.col("frame_type") == "Data") & F.col("reason").isNull()
-    frames = bind(frames, tail, spans, applies=data_checked)
+    frames = bind(frames, *prepare_binding(configs), applies=data_checked)
     return Decoded(frames=final_reason(frames), configs=configs)

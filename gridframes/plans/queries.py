@@ -19,7 +19,11 @@ from gridframes.operators import measurements as M
 from gridframes.operators import units as U
 from gridframes.operators.binding import bind_config as binding_report
 from gridframes.plans import analytics as A
+from gridframes.plans import disturbances as D
+from gridframes.plans import exports as X
+from gridframes.plans import fleet as G
 from gridframes.plans import jobs as J
+from gridframes.plans.catalog import ConfigCatalog, ConfigHistory
 from gridframes.plans.materialize import materialize
 from gridframes.plans.pipeline import Decoded, decode_frames
 from gridframes.sources import captures as S
@@ -65,7 +69,12 @@ def decode_headers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_frames(spark: SparkSession, base: str) -> DataFrame:
-    return _decoded(spark, base).frames.select("source_id", "pos", "frame_type", "reason")
+    """Write valid frames and rejects to tables of their own; return the verdict on every frame."""
+    folder = J.table_folder(spark, "quarantine_frames", base)
+    checked = _decoded(spark, base).frames.select("source_id", "pos", "frame_type", "reason", "frame")
+    J.write_table(checked.withColumn("valid", F.col("reason").isNull()), f"{folder}/frames", "valid")
+    return spark.read.schema(checked.schema).parquet(f"{folder}/frames").select(
+        "source_id", "pos", "frame_type", "reason")
 
 
 def command_frames(spark: SparkSession, base: str) -> DataFrame:
@@ -119,14 +128,15 @@ def config_changes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pmu_config_history(spark: SparkSession, base: str) -> DataFrame:
-    """Versions of each PMU's configuration, merged into a history table.
-
-    The history is rebuilt from the merged catalogue: closing the open
-    version and inserting a new one is what a re-derivation over more
-    configuration rows yields.
-    """
-    catalog = config_catalog(spark, base)
-    return A.pmu_config_history(catalog)
+    """Versions of each PMU's configuration, merged into a history table after each of two loads."""
+    folder = J.table_folder(spark, "pmu_config_history", base)
+    catalog, history = ConfigCatalog(spark, folder), ConfigHistory(spark, folder)
+    early, later = _split_by_arrival(_frames(spark, base))
+    catalog.load(early, early)
+    history.merge(catalog.publish())
+    catalog.load(later, early.unionByName(later))
+    history.merge(catalog.publish())
+    return history.versions()
 
 
 # ----------------------------------------------------------------- binding
@@ -287,6 +297,45 @@ def digital_state_changes(spark: SparkSession, base: str) -> DataFrame:
     return A.digital_state_changes(U.digital_channels(joined))
 
 
+def disturbance_catalog(spark: SparkSession, base: str) -> DataFrame:
+    return D.disturbance_catalog(_eu(_decoded(spark, base)))
+
+
+def _with_disturbances(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    eu = _eu(_decoded(spark, base))
+    return eu, materialize(D.disturbance_catalog(eu))
+
+
+def disturbance_records(spark: SparkSession, base: str) -> DataFrame:
+    return D.disturbance_records(*_with_disturbances(spark, base))
+
+
+def frequency_response(spark: SparkSession, base: str) -> DataFrame:
+    return D.frequency_response(*_with_disturbances(spark, base))
+
+
+def pmu_availability_daily(spark: SparkSession, base: str) -> DataFrame:
+    d = _decoded(spark, base)
+    return G.pmu_availability_daily(d.measurements, d.configs)
+
+
+def power_flow_minute(spark: SparkSession, base: str) -> DataFrame:
+    return G.power_flow_minute(_eu(_decoded(spark, base)))
+
+
+def coherent_groups_by_reference(spark: SparkSession, base: str) -> DataFrame:
+    return G.coherent_groups_by_reference(_eu(_decoded(spark, base)))
+
+
+def grid_separations(spark: SparkSession, base: str) -> DataFrame:
+    return G.grid_separations(_eu(_decoded(spark, base)))
+
+
+def common_rate_series(spark: SparkSession, base: str) -> DataFrame:
+    d = _decoded(spark, base)
+    return G.common_rate_series(_eu(d), d.configs)
+
+
 def _status_with_ids(d: Decoded) -> DataFrame:
     m = d.measurements.withColumn("unlocked_time", M.unlocked_time(F.col("stat")))
     return M.decode_status(m, "unlocked_time", "pmu_id", "ts")
@@ -339,6 +388,13 @@ def write_measurements(spark: SparkSession, base: str) -> DataFrame:
     return J.read_by_day(m, f"{folder}/measurements")
 
 
+def record_csv_export(spark: SparkSession, base: str) -> DataFrame:
+    """The original receiver's records, written as CSV files and read back."""
+    path = f"{J.table_folder(spark, 'record_csv_export', base)}/records"
+    X.write_csv(X.records(_decoded(spark, base).measurements), path)
+    return X.read_csv(spark, path)
+
+
 # Arrival time that splits pmu_frames into an initial load and a later batch.
 LATER_BATCH_FROM = datetime(2026, 3, 5, tzinfo=timezone.utc)
 
@@ -351,14 +407,12 @@ def _split_by_arrival(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def config_catalog(spark: SparkSession, base: str) -> DataFrame:
     """The PMU configuration catalogue, merged by (source_id, config_pos,
     pmu_pos) from pmu_frames delivered in two arrival batches (the later one
-    first, then the earlier one, then the later one again)."""
-    folder = J.table_folder(spark, "config_catalog", base)
-    path = f"{folder}/pmu_configs"
+    first, then the earlier one)."""
+    catalog = ConfigCatalog(spark, J.table_folder(spark, "config_catalog", base))
     early, later = _split_by_arrival(_frames(spark, base))
-    for batch in (later, early, later):
-        cfg = decode_frames(batch).configs
-        J.merge_new_keys(spark, C.pmu_configs(cfg), path, J.CATALOG_KEY)
-    return spark.read.parquet(path)
+    catalog.load(later, later)
+    catalog.load(early, early.unionByName(later))
+    return catalog.publish()
 
 
 def measurement_upsert(spark: SparkSession, base: str) -> DataFrame:

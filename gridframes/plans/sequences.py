@@ -68,6 +68,21 @@ def with_running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         "_bucket", "_one", "_local", "_base")
 
 
+def with_earlier_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], col: str, bucket: Column,
+                     name: str) -> DataFrame:
+    """Add ``name``: the largest ``col`` among the rows before this one, by ``order`` within ``keys``."""
+    keys, order = list(keys), list(order)
+    b = df.withColumn("_bucket", bucket)
+    w = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    b = b.withColumn("_local", F.max(col).over(w))
+    tops = b.groupBy(*keys, "_bucket").agg(F.max(col).alias("_top"))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = tops.select(*keys, "_bucket", F.max("_top").over(before).alias("_carried"))
+    # greatest() skips nulls, so the first row of a bucket gets what was carried.
+    return b.join(carried, [*keys, "_bucket"], "left").withColumn(name, F.greatest("_local", "_carried")).drop(
+        "_bucket", "_local", "_carried")
+
+
 def runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], inside: str,
          bucket: Column) -> DataFrame:
     """Label maximal runs of consecutive rows with ``inside`` true.

@@ -1,4 +1,4 @@
-"""Tables that the micro-batches of a stream write and read again.
+"""Tables that grow batch by batch: the micro-batches of a stream, or loads of a job.
 
 Every batch writes to a folder of its own. A batch that runs again after a
 failure replaces that folder and reads only what earlier batches wrote, so

@@ -25,10 +25,11 @@ from gridframes.operators.binding import bind_by_arrival
 from gridframes.operators.configs import decode_configs, pmu_configs
 from gridframes.operators.frames import annotate
 from gridframes.plans import analytics as A
+from gridframes.plans.catalog import CONFIGS
 from gridframes.plans.materialize import Workspace
 from gridframes.plans.pipeline import Decoded, config2_rows, final_reason
 from gridframes.sources.captures import read_table, with_arrival
-from gridframes.streaming.state import BatchTable
+from gridframes.plans.state import BatchTable
 
 TRIGGER = "1 second"
 
@@ -40,11 +41,6 @@ MEASUREMENTS = (
     "ts timestamp, pmu_pos int, pmu_id int, format int, stat int, freq double, dfreq double, "
     "phasors array<struct<a:double,b:double>>, analogs array<double>, digitals array<int>, day date")
 REJECTS = "source_id string, pos long, reason string, frame binary"
-CONFIGS = (
-    "source_id string, pos long, framesize int, idcode int, soc long, fraction int, time_quality int, time_base int, "
-    "num_pmu int, data_rate int, frame binary, pmus array<struct<pmu_pos:int,block_offset:int,station:string,pmu_id:int,"
-    "format:int,phnmr:int,annmr:int,dgnmr:int,fnom_word:int,fnom_hz:int,cfgcnt:int,data_size:int,data_offset:int>>, "
-    "data_frame_size int, received_at timestamp")
 SEEN = "source_id string, pos long, received_at timestamp, copies long, valid boolean, data boolean, day date"
 
 
@@ -86,7 +82,7 @@ class FrameStreamJob:
         self.folder, self.monitors = folder, monitors
         self.measurements = BatchTable(spark, f"{folder}/measurements", MEASUREMENTS)
         self.rejects = BatchTable(spark, f"{folder}/rejects", REJECTS)
-        self.configs = BatchTable(spark, f"{folder}/configs", CONFIGS)
+        self.configs = BatchTable(spark, f"{folder}/configs", f"{CONFIGS}, received_at timestamp")
         self.seen = BatchTable(spark, f"{folder}/seen", SEEN)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gridframes.operators.measurements import decode_status, unlocked_time
 from gridframes.plans import analytics as A
 from gridframes.streaming.frames import Step
-from gridframes.streaming.state import BatchTable, KeyedTable
+from gridframes.plans.state import BatchTable, KeyedTable
 
 
 def arrived_after(ts: Column, received_at: Column) -> Column:
