@@ -80,7 +80,7 @@ def test_equals_one_by_one(spark, arrivals, files):
     watching = {
         "configs": M.CurrentConfigs(spark, folder), "health": M.SourceHealth(spark, folder), "sync": M.SyncLoss(spark, folder),
         "alarms": M.FrequencyAlarms(spark, folder), "counts": M.WindowMonitor(spark, f"{folder}/n", M.frame_count_windows()),
-        "fleet": M.WindowMonitor(spark, f"{folder}/f", M.fleet_windows(10**9)),
+        "fleet": M.WindowMonitor(spark, f"{folder}/f", M.fleet_windows(10**10)),
         "latency": M.WindowMonitor(spark, f"{folder}/l", M.latency_windows())}
     job = FrameStreamJob(spark, folder, list(watching.values()))
     job.run(spark, base)

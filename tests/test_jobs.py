@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridframes.operators.configs import pmu_configs
+from gridframes.plans import jobs as J
 from gridframes.plans import queries as Q
+from gridframes.plans.analytics import pmu_config_history
 from gridframes.plans.pipeline import decode_frames
 from gridframes.sources.captures import read_table
 
@@ -50,15 +52,15 @@ def test_write_measurements_round_trip_keeps_special_floats(spark, base):
         assert (math.isnan(v) and math.isnan(w)) or (v == w and math.copysign(1, v) == math.copysign(1, w))
 
 
-def test_config_catalog_merges_by_key(spark, base, data_dir):
-    cols = ["source_id", "config_pos", "pmu_pos", "station", "cfgcnt"]
-    # Reloading the same batches leaves the catalogue as it was.
-    assert _rows(Q.config_catalog(spark, base), cols) == _rows(Q.config_catalog(spark, base), cols)
-    # Where re-delivered copies agree, batches in any order give the full decode.
-    clean = tempfile.mkdtemp(prefix="gridframes-catalog-test-")
-    shutil.copy(f"{data_dir}/sf0.001/pmu_frames.parquet", f"{clean}/pmu_frames.parquet")
-    want = pmu_configs(decode_frames(read_table(spark, clean, "pmu_frames")).configs)
-    assert _rows(Q.config_catalog(spark, clean), cols) == _rows(want, cols)
+def test_config_catalog_and_history_equal_the_full_decode(spark, base):
+    """Loads in either order, the catalogue twice; copies of one frame may differ between the loads."""
+    want = pmu_configs(decode_frames(read_table(spark, base, "pmu_frames")).configs)
+    history = pmu_config_history(want)
+    for _ in range(2):
+        assert _rows(Q.config_catalog(spark, base), want.columns) == _rows(want, want.columns)
+    got = Q.pmu_config_history(spark, base)
+    key = lambda r: tuple((v is not None, v) for v in r)
+    assert sorted(map(tuple, got.select(*history.columns).collect()), key=key) == sorted(map(tuple, history.collect()), key=key)
 
 
 def test_measurement_upsert(spark, base, data_dir):
@@ -70,3 +72,12 @@ def test_measurement_upsert(spark, base, data_dir):
     shutil.copy(f"{data_dir}/sf0.001/pmu_frames.parquet", f"{clean}/pmu_frames.parquet")
     full = decode_frames(read_table(spark, clean, "pmu_frames")).measurements
     assert _rows(Q.measurement_upsert(spark, clean), KEY) == _rows(full, KEY)
+
+
+def test_merge_into_a_table_without_rows(spark):
+    """A partitioned table that has got no row yet takes the first ones."""
+    path = f"{tempfile.mkdtemp()}/readings"
+    rows = spark.createDataFrame([("a", 1, "x"), ("a", 1, "x"), ("b", 2, "y")], "source_id string, pos long, day string")
+    for batch in (rows.limit(0), rows, rows):
+        J.merge_new_keys(spark, batch, path, ["source_id", "pos"], "day")
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == [("a", 1, "x"), ("b", 2, "y")]
