@@ -23,6 +23,8 @@ from gridframes.plans import disturbances as D
 from gridframes.plans import exports as X
 from gridframes.plans import fleet as G
 from gridframes.plans import jobs as J
+from gridframes.plans import ledger as L
+from gridframes.plans import replay as R
 from gridframes.plans.catalog import ConfigCatalog, ConfigHistory
 from gridframes.plans.materialize import materialize
 from gridframes.plans.pipeline import Decoded, decode_frames
@@ -395,6 +397,13 @@ def record_csv_export(spark: SparkSession, base: str) -> DataFrame:
     return X.read_csv(spark, path)
 
 
+def replay_files(spark: SparkSession, base: str) -> DataFrame:
+    """Each configuration with its data frames as binary files, written and read back."""
+    decoded = _decoded(spark, base)
+    data = decoded.valid_data.select("source_id", "pos", F.col("cfg.config_pos").alias("config_pos"), "frame")
+    return R.write_replay_files(R.replay_contents(materialize(data), decoded.configs), J.table_folder(spark, "replay_files", base))
+
+
 # Arrival time that splits pmu_frames into an initial load and a later batch.
 LATER_BATCH_FROM = datetime(2026, 3, 5, tzinfo=timezone.utc)
 
@@ -514,6 +523,23 @@ def capture_file_ingest(spark: SparkSession, base: str) -> DataFrame:
         "freq", "dfreq", "phasors", "analogs", "digitals")
 
 
+def capture_ledger(spark: SparkSession, base: str) -> DataFrame:
+    """Every captured byte of each source: decoded, other frames, rejected, skipped, repeated or missing."""
+    # The origin goes into the name, since two origins may hold sources of one name.
+    stream = F.concat_ws("/", "origin", "source_id").alias("source_id")
+    apart = [F.substring_index("source_id", "/", 1).alias("origin"), F.expr("substring(source_id, instr(source_id, '/') + 1)").alias("source_id")]
+    size = lambda c: F.octet_length(c).cast("long").alias("n")
+    captures = S.read_captures(spark, base)
+    decoded, skipped = _decode_stream_frames(materialize(cut_frames(captures.select(stream, "pos", "data"))))
+    received = None
+    for origin, table, name, data in (("chunks", "capture_chunks", F.col("source_id"), "data"), ("files", "capture_files", F.col("path"), "content"),
+                                      ("topic", "frame_topic", F.decode("key", "UTF-8"), "value")):
+        rows = S.read_table(spark, base, table).select(F.lit(origin).alias("origin"), name.alias("source_id"), size(data))
+        received = rows if received is None else received.unionByName(rows)
+    return L.capture_ledger(materialize(captures.select("origin", "source_id", "pos", size("data"))), received,
+                            decoded.frames.select(*apart, "frame_type", "reason", size("frame")), skipped.select(*apart, size("frame")))
+
+
 # ------------------------------------------------------------------ models
 
 def frequency_ar_model(spark: SparkSession, base: str) -> DataFrame:
