@@ -21,14 +21,25 @@ from pyspark.sql import functions as F
 from gridframes.llm.components import connected_components
 from gridframes.plans.materialize import Workspace
 
+#: Vectors in a tile at least. Every tile travels once for each other tile, so large tables get
+#: larger tiles instead of more than ``TILES``, as long as a tile stays under ``TILE_BYTES``.
 TILE = 4096
-STRIP = 256
+TILES = 64
+TILE_BYTES = 32 << 20
+#: Products held at once.
+STRIP_CELLS = 1 << 20
 #: Shares of the coordinates after which the bound is tested.
 LEADING = (0.25, 0.5)
 #: Room for rounding in the bound, which only ever discards.
 SLACK = 1e-5
 
 
+def tile_count(vectors: int, size: int) -> int:
+    """How many tiles hold ``vectors`` of ``size`` doubles."""
+    rows = max(TILE, min(-(-vectors // TILES), TILE_BYTES // (8 * size)))
+    return max(1, -(-vectors // rows))
+
+
 def principal_axes(vectors: DataFrame, size: int) -> np.ndarray:
     """Axes of the unit vectors, largest spread first, from sums added up in tasks."""
     def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,8 +73,9 @@ def close_pairs(a: np.ndarray, b: np.ndarray, threshold: float, same: bool) -> I
     rest_a, rest_b = ([np.linalg.norm(x[:, c:], axis=1) for c in cuts] for x in (a, b))
     # The norm of what is left, as one more coordinate, makes a plain product the bound.
     head_a, head_b = (np.hstack([x[:, :cuts[0]], rest[0][:, None]]).astype(np.float32) for x, rest in ((a, rest_a), (b, rest_b)))
-    for begin in range(0, len(a), STRIP):
-        flat = np.flatnonzero(head_a[begin:begin + STRIP] @ head_b.T >= threshold - SLACK)
+    strip = max(1, STRIP_CELLS // len(b))
+    for begin in range(0, len(a), strip):
+        flat = np.flatnonzero(head_a[begin:begin + strip] @ head_b.T >= threshold - SLACK)
         i, j = flat // len(b) + begin, flat % len(b)
         if same:
             i, j = i[i < j], j[i < j]
@@ -144,7 +156,7 @@ def near_duplicate_vectors(table: DataFrame, id_column: str = "vec_id", vector_c
     heads = work.keep(keyed.join(groups.withColumnRenamed("head", "id"), ["key", "id"]).dropDuplicates(["key"])
                       .select("id", "vector", "copies"))
     axes = principal_axes(heads, size)
-    tiles = max(1, -(-heads.count() // TILE))
+    tiles = tile_count(heads.count(), size)
 
     def tile(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         x = unit(pa.array(group["vector"]))

@@ -35,3 +35,9 @@ def test_groups_match_all_pairs(spark, monkeypatch, tile):
 
 def test_empty_table(spark):
     assert V.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_tiles_grow_with_the_table():
+    assert V.tile_count(0, 64) == V.tile_count(4096, 64) == 1 and V.tile_count(4097, 64) == 2
+    assert V.tile_count(2_000_000, 64) == 64
+    assert V.tile_count(50_000_000, 64) == 763  # full tiles of 32 MB
