@@ -26,6 +26,27 @@ def test_round_trip_and_lookup(spark, monkeypatch):
     assert sorted(r.page_id for r in found) == [4, 33, 34, 35, 36]
 
 
+def test_many_captures_of_one_url(spark, monkeypatch):
+    """One URL fills many blocks and parts of the index; repeated rows come back once per record."""
+    monkeypatch.setattr(C, "BLOCK_LINES", 4)
+    rows = [(2**60 + i, "http://hot.example.com/", f"{i}") for i in range(150)] + [(7, f"http://x.example.com/{i}", "") for i in range(20)]
+    rows += [(None, "http://hot.example.com/", "no id"), (5, "http://b.example.com/", "twice"), (5, "http://b.example.com/", "twice")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(5)
+    work = Workspace(spark, "test")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        archive = C.write_archive(pages, work)
+        assert archive.index.count() > 3
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    read = lambda found: sorted((r.page_id or 0, r.url, r.payload.decode()) for r in found.collect())
+    expected = lambda keep: sorted((r[0] or 0, r[1], r[2]) for r in rows if keep(r))
+    assert read(C.look_up(archive, work, pages.select("url", "page_id"))) == expected(lambda r: True)
+    assert read(C.read_archive(archive, work, [rows[0][1]] * 2)) == expected(lambda r: r[1] == rows[0][1])
+    some = spark.createDataFrame([(rows[9][1], rows[9][0]), (rows[0][1], None), (rows[0][1], 1), ("http://x.example.com/3", 7)], "url string, page_id long")
+    assert read(C.look_up(archive, work, some)) == expected(lambda r: r in (rows[9], rows[170], rows[153]))
+
+
 def test_empty_table(spark):
     work = Workspace(spark, "test")
     pages = spark.createDataFrame([], "page_id long, url string, html string")
