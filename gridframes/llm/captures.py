@@ -35,6 +35,7 @@ SMALLEST_REPEAT = 1000
 BLOCK_LINES = 1000
 FILE_BYTES = 1 << 30
 RANGE_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 PART = "name string, first string, last string, at long, length long"
 CAPTURE = "page_id long, url string, file string, offset long, length long"
 RECORD = "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long"
@@ -248,7 +249,9 @@ def _search(folder: str, parts: list):
     return run
 
 
-def _read(folder: str):
+def _read(folder: str, payloads: bool):
+    columns = pa.schema([c for c in RECORD_COLUMNS if payloads or c.name != "payload"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = pafs.FileSystem.from_uri(folder)
         name, source = None, None
@@ -258,21 +261,26 @@ def _read(folder: str):
                 if row["file"] != name:
                     name, source = row["file"], store.open_input_file(f"{path}/{row['file']}")
                 source.seek(row["offset"])
-                found.append(parse(zlib.decompress(source.read(row["length"]), 31)) | {"url": row["url"]})
-                held += found[-1]["payload_bytes"]
-                if held > RANGE_BYTES:
-                    yield pa.RecordBatch.from_pylist(found, RECORD_COLUMNS)
+                found_record = parse(zlib.decompress(source.read(row["length"]), 31)) | {"url": row["url"]}
+                if not payloads:
+                    del found_record["payload"]
+                found.append(found_record)
+                held += found_record["payload_bytes"] * payloads
+                if held > BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(found, columns)
                     found, held = [], 0
-            yield pa.RecordBatch.from_pylist(found, RECORD_COLUMNS)
+            yield pa.RecordBatch.from_pylist(found, columns)
     return run
 
 
-def look_up(archive: Archive, work: Workspace, wanted: DataFrame) -> DataFrame:
+def look_up(archive: Archive, work: Workspace, wanted: DataFrame, payloads: bool = True) -> DataFrame:
     """Records of the wanted pages, found through the index and read by byte range.
 
     ``wanted`` has a ``url`` and, to tell captures of one URL apart, may have a
     ``page_id``. Repeated rows count once; every record that matches is returned, so
     pages archived twice come twice. Pages that are not in the archive give no row.
+    Every record is read whole and checked against its digest; without ``payloads`` that
+    column is left out.
     """
     folder = archive_folder(work)
     # One row per index file, so their number is that of the tasks that wrote the index.
@@ -286,7 +294,8 @@ def look_up(archive: Archive, work: Workspace, wanted: DataFrame) -> DataFrame:
     # The rows are small, what they point to is not: the number of tasks follows the archive's bytes.
     size = archive.captures.agg(F.sum("length")).first()[0] or 0
     places = places.repartition(size // RANGE_BYTES + 1, "file", F.floor(F.col("offset") / RANGE_BYTES)).sortWithinPartitions("file", "offset")
-    return places.mapInArrow(_read(folder), RECORD)
+    schema = RECORD if payloads else RECORD.replace("payload binary, ", "")
+    return places.mapInArrow(_read(folder, payloads), schema)
 
 
 def read_archive(archive: Archive, work: Workspace, urls: list[str] | None = None) -> DataFrame:
@@ -300,5 +309,5 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     """Archive the table ``pages`` of the folder ``base`` and look every page up again."""
     work = Workspace(spark, "archive")
     pages = spark.read.parquet(f"{base}/pages.parquet")
-    found = look_up(write_archive(pages, work), work, pages.select("url", "page_id"))
+    found = look_up(write_archive(pages, work), work, pages.select("url", "page_id"), payloads=False)
     return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
