@@ -2,7 +2,12 @@
 import binascii
 import struct
 
+from frames_util import config2
+
+from gridframes.operators.configs import decode_configs
+from gridframes.operators.frames import annotate
 from gridframes.plans.pipeline import decode_frames
+from gridframes.streaming.reconfigurations import version_log
 
 
 def config_frame(size):
@@ -16,3 +21,12 @@ def test_short_config_frames_are_bad_configs(spark):
     decoded = decode_frames(raw)
     assert {r.pos: r.reason for r in decoded.rejects.collect()} == {100 * n: "bad_config" for n in range(16, 31)}
     assert decoded.configs.count() == 0 and decoded.measurements.count() == 0
+
+
+def test_cut_off_config_frames_in_the_log(spark):
+    """Frames (made up) that end before the fields their size announces."""
+    whole = config2(7, 1_772_000_000, [dict(station="A", pmu_id=7, format=15, phunit=[0], anunit=[], digunit=[], names=["V"], fnom=0, cfgcnt=0)])
+    rows = [("a", 100 * n, bytearray(whole[:n]), None) for n in [*range(2, 30), len(whole)]]
+    raw = spark.createDataFrame(rows, "source_id string, pos long, frame binary, received_at timestamp")
+    configs = decode_configs(annotate(raw)).join(raw.select("source_id", "pos", "received_at"), ["source_id", "pos"])
+    assert [r.valid_from_pos for r in version_log(configs).collect()] == [100 * len(whole)]
