@@ -83,8 +83,8 @@ def test_equals_one_by_one(spark, arrivals, files):
         "fleet": M.WindowMonitor(spark, f"{folder}/f", M.fleet_windows(10**10)),
         "latency": M.WindowMonitor(spark, f"{folder}/l", M.latency_windows())}
     job = FrameStreamJob(spark, folder, list(watching.values()))
-    job.run(spark, base)
-    job.run(spark, base)  # nothing new: nothing changes
+    job.run(spark, base, max_files_per_trigger=1)
+    job.run(spark, base, max_files_per_trigger=1)  # nothing new: nothing changes
 
     got = Counter(tuple(r) for r in job.measurements.read().select("source_id", "pos", "pmu_pos", "config_pos", "stat").collect())
     assert got == Counter(key(r) for r in readings)
@@ -175,9 +175,17 @@ def test_starts_with_a_configuration_and_late_ones(spark):
 def test_first_copies(spark, arrivals):
     table, rows = arrivals
     job = FirstCopies(spark, tempfile.mkdtemp(), retention_hours=10**5)
-    job.run(spark, in_files(table, 3))
+    job.run(spark, in_files(table, 3), max_files_per_trigger=1)
     first = {}
     for source, pos, _, at in rows:
         first.setdefault((source, pos), at and round(at.timestamp() * 1e6))
     got = job.frames.read().selectExpr("source_id", "pos", "unix_micros(received_at) at").collect()
     assert len(got) == len(first) and {(r.source_id, r.pos): r.at for r in got} == first
+
+
+def test_small_files_share_a_batch(spark, arrivals):
+    """A batch costs seconds however little it holds, so files that are there together come together."""
+    base, frames, first = in_files(arrivals[0], 12), FrameStreamJob(spark, tempfile.mkdtemp()), FirstCopies(spark, tempfile.mkdtemp())
+    frames.run(spark, base)
+    first.run(spark, base)
+    assert frames.seen.batches() == first.frames.batches() == [0]
