@@ -295,8 +295,8 @@ def channel_readings_long(spark: SparkSession, base: str) -> DataFrame:
 
 def digital_state_changes(spark: SparkSession, base: str) -> DataFrame:
     d = _decoded(spark, base)
-    joined = U.with_channels(d.measurements, U.channel_table(d.configs))
-    return A.digital_state_changes(U.digital_channels(joined))
+    changed = materialize(A.changed_digitals(d.measurements))
+    return A.digital_state_changes(U.digital_channels(U.with_channels(changed, U.channel_table(d.configs))))
 
 
 def disturbance_catalog(spark: SparkSession, base: str) -> DataFrame:

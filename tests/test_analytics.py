@@ -224,6 +224,10 @@ def test_digital_state_changes(decoded):
                 want.add((*key, b.pos, b.ts, b.name, a.state, b.state, b.abnormal))
     got = {tuple(r) for r in A.digital_state_changes(bits).collect()}
     assert got == want
+    changed = A.changed_digitals(d.measurements)
+    assert changed.count() < d.measurements.count() / 2
+    few = U.digital_channels(U.with_channels(changed, U.channel_table(d.configs)))
+    assert {tuple(r) for r in A.digital_state_changes(few).collect()} == want
 
 
 def test_frame_latency(decoded):
