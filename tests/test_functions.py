@@ -4,10 +4,11 @@ import math
 import random
 import struct
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from gridframes.functions import binary as B
-from gridframes.functions.crc import crc_ccitt_bytes
+from gridframes.functions.crc import crc_ccitt_bytes, words_and_crc_of
 
 
 def test_crc_check_value():
@@ -40,3 +41,17 @@ def test_latin1_text_trims_edges(spark):
     raw = b"\x00 St\xe9 A \x00\x00"
     df = spark.createDataFrame([(raw,)], "b binary")
     assert df.select(B.latin1_text("b", 0, len(raw)).alias("t")).first().t == "Sté A"
+
+
+def test_words_of_a_batch():
+    frames = [b"", b"\x01", None, b"\x01\x02\x03", b"\xff\xfe", b"123456789\x00\x00", b"\x00"]
+    want = [None if f is None else [int.from_bytes(f[i:i + 2]) for i in range(0, len(f), 2)] for f in frames]
+    for first in (0, 3):
+        got = words_and_crc_of(pa.array(frames, pa.binary())[first:]).to_pylist()
+        assert [r["words"] for r in got] == want[first:]
+        assert [r["crc"] for r in got][5 - first] == 0x29B1 and got[-1]["crc"] is None
+    assert words_and_crc_of(pa.array([], pa.binary())).to_pylist() == []
+
+
+def test_a_float_reads_its_bits_once(spark):
+    assert str(B.wf32(F.col("w"), 4)).count("65536") == 1
