@@ -12,9 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridframes.operators.frames import MIN_FRAME
 from gridframes.operators.measurements import decode_status, unlocked_time
 from gridframes.plans import analytics as A
 from gridframes.streaming.frames import Step
+from gridframes.plans.materialize import Workspace
 from gridframes.plans.state import BatchTable, KeyedTable
 
 
@@ -73,10 +75,12 @@ class WindowMonitor:
             fresh = fresh.where(ends > past)
         earlier = self.open.read(before=n, after=n - 2).drop("batch_id")
         keys = [c for c in earlier.columns if c not in w.merge]
-        merged = earlier.unionByName(fresh).groupBy(*keys).agg(*[f(c).alias(c) for c, f in w.merge.items()])
+        work = Workspace(step.decoded.frames.sparkSession, "windows")
+        merged = work.keep(earlier.unionByName(fresh).groupBy(*keys).agg(*[f(c).alias(c) for c, f in w.merge.items()]))
         over = F.lit(False) if mark is None else ends <= mark
         self.closed.write(merged.where(over), n)
         self.open.write(merged.where(~over), n)
+        work.drop(merged)
         self.marks.write(step.decoded.frames.sparkSession.createDataFrame([(mark,)], "mark long"), n)
 
     def report(self) -> DataFrame:
@@ -85,7 +89,8 @@ class WindowMonitor:
 
 
 def _data_times(step: Step) -> DataFrame:
-    return A.valid_data_times(step.decoded.valid_data.where(F.size("cfg.pmus") > 0))
+    """Times of valid data frames with readings; a frame without any PMU is of the smallest size."""
+    return A.valid_data_times(step.decoded.valid_data.where(F.col("cfg.data_frame_size") > MIN_FRAME))
 
 
 def _device_clock(frames: DataFrame) -> Column:

@@ -6,10 +6,12 @@ import tempfile
 from collections import Counter, defaultdict
 
 import model
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from frames_util import config2, data_frame
 
+from gridframes.operators.binding import arrival_steps
 from gridframes.streaming import monitors as M
 from gridframes.streaming.frames import FrameStreamJob
 from gridframes.streaming.jobs import FirstCopies
@@ -189,3 +191,10 @@ def test_small_files_share_a_batch(spark, arrivals):
     frames.run(spark, base)
     first.run(spark, base)
     assert frames.seen.batches() == first.frames.batches() == [0]
+
+
+def test_steps_of_several_devices():
+    """Devices gone through together keep apart; within one, a configuration that came earlier hides later ones before it."""
+    configs = pd.DataFrame({"source_id": ["b", "a", "b", "a"], "idcode": [7, 7, 7, 7], "pos": [10, 20, 30, 40], "arrived": ["4", "1", "2", "3"]})
+    steps = {(r.source_id, r.pos): [s["config_pos"] for s in r.steps] for r in arrival_steps(configs).itertuples()}
+    assert steps == {("b", 10): [10], ("b", 30): [30], ("a", 20): [20], ("a", 40): [20, 40]}
