@@ -223,7 +223,7 @@ class SyncLoss:
             return rows.select("source_id", "pmu_id", F.floor(F.unix_micros("ts") / A.HOUR).alias("hour"),
                                F.struct("ts", "pos", "pmu_pos", "sync_lost", "unlocked_time").alias("r"))
 
-        new = readings(step.decoded.measurements)
+        new = readings(step.measurements)
         touched = new.select("source_id", "pmu_id", "hour").distinct()
         days = [r[0] for r in new.select(A.utc_date(F.col("r.ts"))).distinct().collect()]
         past = readings(step.measured.read(before=step.batch_id).where(F.col("day").isin(days)))

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import model
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from frames_util import config2, data_frame
@@ -157,7 +158,6 @@ def test_starts_with_a_configuration_and_late_ones(spark):
     small, large = data_frame(1, 300, 0, bytes(18)), data_frame(1, 300, 0, bytes(26))
     steps = [[("s", 0, one)], [("s", 500, small), ("s", 600, large), ("s", 400, two), ("s", 700, large), ("s", 300, config2(1, 150, [pmu])),
                                ("s", 800, large), ("s", 450, small)], [("s", 900, large), ("s", 350, small)]]
-    import pyarrow as pa
     rows = [(*r, None) for step in steps for r in step]
     base = tempfile.mkdtemp(prefix="gridframes-frames-")
     os.makedirs(f"{base}/pmu_frames.parquet")
@@ -198,3 +198,19 @@ def test_steps_of_several_devices():
     configs = pd.DataFrame({"source_id": ["b", "a", "b", "a"], "idcode": [7, 7, 7, 7], "pos": [10, 20, 30, 40], "arrived": ["4", "1", "2", "3"]})
     steps = {(r.source_id, r.pos): [s["config_pos"] for s in r.steps] for r in arrival_steps(configs).itertuples()}
     assert steps == {("b", 10): [10], ("b", 30): [30], ("a", 20): [20], ("a", 40): [20, 40]}
+
+
+def test_monitors_read_written_measurements(spark):
+    class Plans:
+        def update(self, step):
+            self.plan = step.readings._jdf.queryExecution().toString()
+            self.rows = step.readings.count(), step.decoded.measurements.count()
+
+    pmu = dict(station="A", pmu_id=7, format=15, phunit=[0], anunit=[], digunit=[], names=["V"], fnom=0, cfgcnt=0)
+    frames = [config2(1, 100, [pmu]), *(data_frame(1, 300 + k, 0, bytes(18)) for k in range(3))]
+    rows = pd.DataFrame({"source_id": "s", "pos": [0, 500, 600, 700], "frame": frames,
+                         "received_at": pd.to_datetime([1, 2, 3, 4], unit="s", utc=True).astype("datetime64[us, UTC]")})
+    plans = Plans()
+    FrameStreamJob(spark, tempfile.mkdtemp(), [plans]).run(spark, in_files(pa.Table.from_pandas(rows), 1))
+    assert "EvalPython" not in plans.plan
+    assert plans.rows == (3, 3)
